@@ -32,8 +32,12 @@ def _state(m: Column, v: Column, q: Column, o: Column, n: Column) -> Column:
                     n.cast("int").alias("n"))
 
 
-def ewm_state(observations: Column, field: str, alpha: float) -> Column:
-    """Fold ``observations`` (an array of structs) on ``field``; returns the final state struct."""
+def ewm_state(observations: Column, field: str, alpha: float, ignore_nulls: bool = False) -> Column:
+    """Fold ``observations`` (an array of structs) on ``field``; returns the final state struct.
+
+    With ``ignore_nulls`` a null leaves the state as it is, so it does not
+    change the weights of later values.
+    """
     a = F.lit(float(alpha))
     keep = F.lit(1.0 - float(alpha))
     start = _state(F.lit(None), F.lit(0.0), F.lit(1.0), F.lit(1.0), F.lit(0))
@@ -42,7 +46,7 @@ def ewm_state(observations: Column, field: str, alpha: float) -> Column:
         x = e[field].cast("double")
         r = a / (s["o"] * keep + a)
         d = x - s["m"]
-        after_null = _state(s["m"], s["v"], s["q"], s["o"] * keep, s["n"])
+        after_null = s if ignore_nulls else _state(s["m"], s["v"], s["q"], s["o"] * keep, s["n"])
         first = _state(x, F.lit(0.0), F.lit(1.0), F.lit(1.0), F.lit(1))
         later = _state(s["m"] + r * d,
                        (F.lit(1.0) - r) * (s["v"] + r * d * d),

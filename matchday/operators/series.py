@@ -20,7 +20,6 @@ from matchday.operators.timeline import TEAM_KEY, series_key
 
 SEASON_STAGE_ORDER = ("season", "stage", "date", "match_api_id")
 DATE_ORDER = ("date", "match_api_id")
-_US = "_order_us"
 
 
 def _key(df: DataFrame, team: str) -> tuple[DataFrame, Column]:
@@ -118,7 +117,8 @@ def momentum_slope(df: DataFrame, points: str = "points_before", out: str = "mom
 
 def ewm(df: DataFrame, columns: Mapping[str, str], alpha: float, order: Sequence[str],
         key: Sequence[str | Column] | None = None, team: str = "team",
-        std: Mapping[str, str] | None = None, max_rows: int = 256) -> DataFrame:
+        std: Mapping[str, str] | None = None, max_rows: int = 256,
+        ignore_nulls: bool = False) -> DataFrame:
     """Running exponentially weighted mean (and deviation) per series, current row included.
 
     ``columns`` maps output mean names to source columns and ``std`` maps
@@ -127,6 +127,7 @@ def ewm(df: DataFrame, columns: Mapping[str, str], alpha: float, order: Sequence
     (``(1 - alpha) ** max_rows`` without nulls), far below double precision
     for the default, and the frame keeps the per-row work bounded for long
     series. Rows without a value repeat the latest value row's outputs.
+    With ``ignore_nulls`` missing values do not decay the weight of older ones.
     """
     std = dict(std or {})
     sources = sorted(set(columns.values()) | set(std.values()))
@@ -148,7 +149,7 @@ def ewm(df: DataFrame, columns: Mapping[str, str], alpha: float, order: Sequence
     df = df.withColumn("_obs", obs.over(frame))
     # One fold per source column on value rows; both outputs read the same state.
     df = df.withColumns({f"_st_{field[s]}": F.when(F.col(s).isNotNull(),
-                                                   ewm_state(F.col("_obs"), field[s], alpha))
+                                                   ewm_state(F.col("_obs"), field[s], alpha, ignore_nulls))
                          for s in sources})
     outs: dict[str, Column] = {}
     for name, src in columns.items():
