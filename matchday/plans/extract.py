@@ -114,3 +114,10 @@ def extract_matches(spark: SparkSession, tables_dir: str, league_id: int = M.DEF
 def extract_matches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Match details of the default league, staged and read back."""
     return extract_matches(spark, tables_dir)
+
+
+def match_details_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the default league's match details, then read every staged file back by header."""
+    details = match_details(load_tables(spark, tables_dir))
+    path = write_match_details(details, new_run_folder(ensure_checkpoint_dir(spark), "match_details"))
+    return read_match_details(spark, path)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from matchday.plans import extract, feature_jobs
+from matchday.plans import extract_sql as XQ
 from matchday.plans import match_jobs as J
 from matchday.plans import match_sql as Q
 
@@ -45,3 +47,20 @@ def test_job_matches_sql(spark, request, which, job, sql):
     actual = job(spark, folder).toPandas()
     expected = duckdb_frame(folder, sql)
     assert_same_rows(actual, expected)
+
+
+EXTRACT_CASES = [
+    (extract.extract_matches_job, XQ.EXTRACT_MATCHES_SQL),
+    (extract.match_details_scan, XQ.EXTRACT_MATCHES_SQL),
+    (feature_jobs.clip_possession, XQ.CLIP_POSSESSION_SQL),
+    (feature_jobs.lagged_match_features, XQ.LAGGED_MATCH_FEATURES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", EXTRACT_CASES, ids=[c[0].__name__ for c in EXTRACT_CASES])
+@pytest.mark.parametrize("which", ["tables_dir", "odd_dir"])
+def test_extraction_matches_sql(spark, request, which, job, sql):
+    folder = request.getfixturevalue(which)
+    actual = job(spark, folder).toPandas()
+    expected = duckdb_frame(folder, sql)
+    assert_same_rows(actual, expected)
