@@ -42,38 +42,30 @@ def fold_roles(features: DataFrame, seasons: DataFrame, max_test_stage: int | No
     For test stage ``t`` of the newest season: test is stage ``t``,
     validation the ``n_validation`` stages before it, train the newest
     season's earlier stages plus every row of the older seasons. Each row
-    lists the folds it belongs to with ``sequence`` and ``explode``, so no
+    lists the folds it belongs to with ``sequence`` and ``inline``, so no
     join against a fold table is needed.
     """
-    newest = seasons.filter(F.col("rank") == 0).select(
-        F.col(season).alias("_newest"), F.col("max_stage").alias("_last"))
+    newest_last = F.max(F.when(F.col("rank") == 0, F.col("max_stage"))).over(Window.partitionBy())
+    # One row per kept season (at most n_older + 1): a bounded broadcast.
+    season_info = seasons.select(season, "rank", newest_last.alias("_last"))
+    rows = features.select(key, season, stage).join(F.broadcast(season_info), season, "inner")
     limit = F.lit(max_test_stage) if max_test_stage is not None else F.col("_last")
-    rows = (features.select(key, season, stage)
-            .join(seasons.select(season, "rank"), season, "inner")
-            .crossJoin(F.broadcast(newest)))  # one row: the newest season and its last stage
-    first = F.lit(first_test_stage)
     s = F.col(stage)
     in_newest = F.col("rank") == 0
-    entries = F.when(
-        in_newest,
-        F.array(
-            F.struct(s.alias("t"), F.lit(TEST).alias("role")),
-            *[F.struct((s + i).alias("t"), F.lit(VALIDATION).alias("role"))
-              for i in range(1, n_validation + 1)]))
-    train_from = F.when(in_newest, s + n_validation + 1).otherwise(first)
-    train_from = F.greatest(train_from, first)
-    trains = F.transform(F.sequence(train_from, F.greatest(limit, train_from - 1)),
-                         lambda t: F.struct(t.alias("t"), F.lit(TRAIN).alias("role")))
-    trains = F.when(train_from <= limit, trains).otherwise(
-        F.array().cast("array<struct<t:int,role:string>>"))
-    every = F.concat(F.coalesce(entries, F.array().cast("array<struct<t:int,role:string>>")), trains)
-    out = rows.select(key, F.inline(every))
-    return (out.filter((F.col("t") >= first_test_stage) & (F.col("t") <= limit_value(rows, max_test_stage)))
-            .withColumnRenamed("t", "test_stage"))
-
-
-def limit_value(rows: DataFrame, max_test_stage: int | None) -> Column:
-    return F.lit(max_test_stage) if max_test_stage is not None else F.col("_last")
+    role_type = "array<struct<t:int,role:string>>"
+    evaluated = F.when(in_newest, F.array(
+        F.struct(s.alias("t"), F.lit(TEST).alias("role")),
+        *[F.struct((s + i).alias("t"), F.lit(VALIDATION).alias("role"))
+          for i in range(1, n_validation + 1)]))
+    train_from = F.greatest(F.when(in_newest, s + n_validation + 1).otherwise(F.lit(first_test_stage)),
+                            F.lit(first_test_stage))
+    trains = F.when(train_from <= limit, F.transform(
+        F.sequence(train_from, limit), lambda t: F.struct(t.alias("t"), F.lit(TRAIN).alias("role"))))
+    every = F.concat(F.coalesce(evaluated, F.array().cast(role_type)),
+                     F.coalesce(trains, F.array().cast(role_type)))
+    out = rows.select(key, limit.alias("_limit"), F.inline(every))
+    return (out.filter((F.col("t") >= first_test_stage) & (F.col("t") <= F.col("_limit")))
+            .select(F.col("t").cast("int").alias("test_stage"), key, "role"))
 
 
 def walk_forward_splits(features: DataFrame, seasons: DataFrame | None = None,
@@ -82,11 +74,11 @@ def walk_forward_splits(features: DataFrame, seasons: DataFrame | None = None,
     """(split_id, key, role, test_stage) for every non-empty walk-forward fold.
 
     Folds missing train, validation or test rows are skipped and the rest
-    are numbered from 0 in stage order; the fold table has one row per test
-    stage, so it is broadcast back.
+    are numbered from 0 in stage order. The fold table has one row per test
+    stage, bounded by the season length, so it is broadcast back.
     """
     seasons = seasons if seasons is not None else recent_seasons(features, n_older)
-    roles = _fold_roles_with_limit(features, seasons, max_test_stage, key)
+    roles = fold_roles(features, seasons, max_test_stage, key=key)
     sizes = roles.groupBy("test_stage").agg(
         *[F.count_if(F.col("role") == r).alias(f"n_{r}") for r in (TRAIN, VALIDATION, TEST)])
     kept = sizes.filter((F.col(f"n_{TRAIN}") > 0) & (F.col(f"n_{VALIDATION}") > 0) & (F.col(f"n_{TEST}") > 0))
@@ -95,11 +87,6 @@ def walk_forward_splits(features: DataFrame, seasons: DataFrame | None = None,
         "split_id", key, "role", "test_stage")
 
 
-def _fold_roles_with_limit(features: DataFrame, seasons: DataFrame, max_test_stage: int | None,
-                           key: str) -> DataFrame:
-    return fold_roles(features, seasons, max_test_stage, key=key)
-
-
 def fold_sizes(splits: DataFrame) -> DataFrame:
     """Train, validation and test row counts per fold."""
     return splits.groupBy("split_id", "test_stage").agg(
