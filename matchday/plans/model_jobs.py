@@ -18,7 +18,8 @@ from matchday.operators.matches import latest_match_rows
 from matchday.functions.results import match_result
 from matchday.plans import training as TR
 from matchday.plans.feature_jobs import materialized_features
-from matchday.plans.features import CATEGORICAL, PREDICTORS
+from matchday.operators.stationarity import adf_test
+from matchday.plans.features import CATEGORICAL, FEATURE_COLUMNS, PREDICTORS
 from matchday.session import ensure_checkpoint_dir, materialize
 from matchday.sources.staging import new_run_folder
 from matchday.sources.tables import load_tables
@@ -194,3 +195,15 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = _run_folder(spark, "final")
     _, _, design, _, _ = TR.final_fit(_features(spark, tables_dir), folder)
     return B.split_counts(f"{folder}/final_model", spark, design.names)
+
+
+# Columns the stationarity test leaves out: keys, calendar and categorical columns.
+NOT_TESTED = ("match_api_id", "season", "stage", "date", "result_match", "seasonal_context", "day_of_week",
+              "is_weekend")
+
+
+def stationarity_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Augmented Dickey-Fuller test of every numeric feature column as one pooled series."""
+    features = _features(spark, tables_dir)
+    columns = [c for c in FEATURE_COLUMNS if c not in NOT_TESTED]
+    return adf_test(features, columns)
