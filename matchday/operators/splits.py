@@ -114,9 +114,13 @@ def seeded_positions(df: DataFrame, seed: int = 42, key: str = "match_api_id",
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(w_off), F.lit(0))).drop("_n")
     w_rank = Window.partitionBy(*group, "_b").orderBy("_h", key)
     ranked = keyed.withColumn("_r", F.row_number().over(w_rank) - 1)
-    return (ranked.join(F.broadcast(offsets), [*group, "_b"])
+    # Group values may be null, so the keys compare null-safely. The offsets
+    # table has ``buckets`` rows per group.
+    offsets = offsets.select(*[F.col(g).alias(f"_o_{g}") for g in group], F.col("_b").alias("_o_b"), "_off")
+    on = [ranked[g].eqNullSafe(offsets[f"_o_{g}"]) for g in group] + [ranked["_b"] == offsets["_o_b"]]
+    return (ranked.join(F.broadcast(offsets), on)
             .withColumn("position", (F.col("_off") + F.col("_r")).cast("bigint"))
-            .drop("_h", "_b", "_r", "_off"))
+            .drop("_h", "_b", "_r", "_off", "_o_b", *[f"_o_{g}" for g in group]))
 
 
 def stratified_split(df: DataFrame, label: str = "result_match", seed: int = 42,

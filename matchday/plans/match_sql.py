@@ -238,3 +238,11 @@ lineup AS (
 )"""
 
 LINEUP_LOOKUP_SQL = f"WITH {LINEUP}\nSELECT match_api_id, side, slot, player_api_id FROM lineup"
+
+LABEL_BINARIZE_SQL = f"""
+WITH {CURRENT_MATCHES}
+SELECT match_api_id,
+       CASE WHEN home_team_goal > away_team_goal THEN 1 ELSE 0 END AS label,
+       CASE WHEN home_team_goal > away_team_goal THEN 'H' ELSE 'not_H' END AS decoded
+FROM cur
+"""

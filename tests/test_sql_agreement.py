@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from matchday.plans import extract, feature_jobs
+from matchday.plans import extract, feature_jobs, model_jobs
 from matchday.plans import extract_sql as XQ
 from matchday.plans import match_jobs as J
 from matchday.plans import match_sql as Q
@@ -37,6 +37,7 @@ CASES = [
     (J.league_matches, Q.LEAGUE_MATCHES_SQL),
     (J.team_lookup, Q.TEAM_LOOKUP_SQL),
     (J.lineup_lookup, Q.LINEUP_LOOKUP_SQL),
+    (model_jobs.label_binarize, Q.LABEL_BINARIZE_SQL),
 ]
 
 
