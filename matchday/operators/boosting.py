@@ -191,6 +191,9 @@ def fit_with_patience(train: DataFrame, validation: DataFrame,
     if positives == 0:
         raise ValueError(f"no {POSITIVE} rows among the training labels")
     full = classifier(settings).fit(train)
+    if validation.limit(1).count() == 0:
+        # Nothing to stop on: keep every round.
+        return full, full.getNumTrees
     losses = full.evaluateEachIteration(validation)
     rounds = best_round_count(losses, settings.patience)
     if rounds >= full.getNumTrees:
