@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchday.functions.calendar import as_timestamp_ntz, epoch_micros, parse_timestamp
 from matchday.operators.matches import left_join_nullable_key
@@ -90,7 +91,8 @@ def lineup_ratings_asof(lineup: DataFrame, attributes: DataFrame, date: str = "d
     latest state of a strictly earlier date per player: an as-of join as one
     window. A slot without such a snapshot gets nulls.
     """
-    state_type = F.struct(*[F.lit(None).cast("double").alias(r) for r in ratings])
+    # Slot rows carry a null state (not a struct of nulls), so ``last`` skips them.
+    state_type = T.StructType([T.StructField(r, T.DoubleType()) for r in ratings])
     states = (rating_states(distinct_snapshots(attributes, ratings), ratings, alpha,
                             ignore_nulls=True)
               .filter(F.col("player_api_id").isNotNull())
@@ -98,7 +100,8 @@ def lineup_ratings_asof(lineup: DataFrame, attributes: DataFrame, date: str = "d
                       F.struct(*[F.col(r).cast("double").alias(r) for r in ratings]).alias("_state"),
                       F.lit(False).alias("_slot")))
     slots = (lineup.filter(F.col(player).isNotNull())
-             .withColumns({"_at": as_timestamp_ntz(date), "_state": state_type, "_slot": F.lit(True)}))
+             .withColumns({"_at": as_timestamp_ntz(date), "_state": F.lit(None).cast(state_type),
+                           "_slot": F.lit(True)}))
     w = (Window.partitionBy(player).orderBy(epoch_micros("_at"))
          .rangeBetween(Window.unboundedPreceding, -1))
     rated = (slots.unionByName(states, allowMissingColumns=True)
