@@ -8,9 +8,10 @@ partitioned by fold, so each fold's training reads only its own partition.
 
 Each fold is one distributed MLlib fit. MLlib's own validation stopping
 quits at the first round without gain, so the whole ensemble is fitted,
-the validation loss after every round is read from the model, the best
-round count is chosen with the patience rule, and the ensemble is refitted
-at that count. Folds are fitted from a few driver threads at once so that
+the validation loss after every round is read from the model and the best
+round count is chosen with the patience rule. Fold test rows are scored
+with the first trees of that fit; only a model that is saved is refitted at
+the chosen count. Folds are fitted from a few driver threads at once so that
 small folds keep the executors busy.
 """
 
@@ -22,7 +23,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -184,9 +185,9 @@ def classifier(settings: BoostSettings, rounds: int | None = None) -> GBTClassif
                          seed=settings.seed, lossType="logistic")
 
 
-def fit_with_patience(train: DataFrame, validation: DataFrame,
-                      settings: BoostSettings) -> tuple[GBTClassificationModel, int]:
-    """Fit all rounds, pick the round count on validation loss, refit at that count."""
+def fit_all_rounds(train: DataFrame, validation: DataFrame,
+                   settings: BoostSettings) -> tuple[GBTClassificationModel, int]:
+    """Fit every round and pick the round count on validation loss with the patience rule."""
     positives = train.filter(F.col("label") == 1).limit(1).count()
     if positives == 0:
         raise ValueError(f"no {POSITIVE} rows among the training labels")
@@ -194,13 +195,37 @@ def fit_with_patience(train: DataFrame, validation: DataFrame,
     if validation.limit(1).count() == 0:
         # Nothing to stop on: keep every round.
         return full, full.getNumTrees
-    losses = full.evaluateEachIteration(validation)
-    rounds = best_round_count(losses, settings.patience)
+    return full, best_round_count(full.evaluateEachIteration(validation), settings.patience)
+
+
+def fit_with_patience(train: DataFrame, validation: DataFrame,
+                      settings: BoostSettings) -> tuple[GBTClassificationModel, int]:
+    """A saveable ensemble of the chosen round count: fit all rounds, then refit at that count."""
+    full, rounds = fit_all_rounds(train, validation, settings)
     if rounds >= full.getNumTrees:
         return full, rounds
     return classifier(settings, rounds).fit(train), rounds
 
 
+def first_rounds_probability(model: GBTClassificationModel, rounds: int, rows: DataFrame,
+                             name: str = "p_home_win") -> DataFrame:
+    """``rows`` with the positive-class probability of the ensemble's first ``rounds`` trees.
+
+    Round ``m`` of a fit depends only on the rounds before it (each round
+    samples with the seed plus its number), so the first ``rounds`` trees are
+    the ensemble a fit of ``rounds`` rounds would give; scoring with them
+    saves that second fit. The margin is the weighted sum of tree outputs and
+    the logistic loss maps it to ``1 / (1 + exp(-2 margin))``, as MLlib does.
+    """
+    trees, weights = model.trees[:rounds], model.treeWeights[:rounds]
+    out = rows
+    for i, tree in enumerate(trees):
+        out = tree.setPredictionCol(f"_tree_{i}").transform(out)
+    margin = sum((F.col(f"_tree_{i}") * F.lit(float(w)) for i, w in enumerate(weights)), F.lit(0.0))
+    prob = F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin))
+    return out.withColumn(name, prob).drop(*[f"_tree_{i}" for i in range(len(trees))])
+
+
 def backtest(spark: SparkSession, design: Design, split_ids: Sequence[int], out_path: str,
              settings: BoostSettings = BoostSettings(), key: str = "match_api_id") -> DataFrame:
     """Fit every fold, score its test rows and write them under ``out_path``; returns them.
@@ -211,11 +236,10 @@ def backtest(spark: SparkSession, design: Design, split_ids: Sequence[int], out_
 
     def run(split_id: int) -> None:
         part = table.filter(F.col("split_id") == split_id)
-        model, rounds = fit_with_patience(part.filter(F.col("role") == TRAIN),
-                                          part.filter(F.col("role") == VALIDATION), settings)
-        scored = model.transform(part.filter(F.col("role") == TEST))
-        (scored.select(key, F.lit(rounds).cast("int").alias("rounds"),
-                       vector_to_array("probability")[1].alias("p_home_win"), "label")
+        model, rounds = fit_all_rounds(part.filter(F.col("role") == TRAIN),
+                                       part.filter(F.col("role") == VALIDATION), settings)
+        scored = first_rounds_probability(model, rounds, part.filter(F.col("role") == TEST))
+        (scored.select(key, F.lit(rounds).cast("int").alias("rounds"), "p_home_win", "label")
          .write.mode("errorifexists").parquet(f"{out_path}/split_id={split_id}"))
 
     workers = max(1, min(settings.parallel_folds, len(split_ids)))

@@ -107,3 +107,23 @@ def test_prediction_log_only_appends(spark, tables_dir):
     assert rows.result_match.isna().all()
     assert rows.groupby("captured_at").size().tolist() == [n, n]
     assert rows.uuid.str.fullmatch(r"[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}").all()
+
+
+def test_first_rounds_score_like_a_shorter_fit(spark):
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    from matchday.operators import boosting as B
+
+    # Made-up rows: two noisy predictors and a label that depends on both.
+    rows = [(i, float(i % 7), float((i * 13) % 11), int((i % 7) + ((i * 13) % 11) > 8 or i % 5 == 0),
+             1.0 + (i % 3) * 0.5) for i in range(120)]
+    df = spark.createDataFrame(rows, "id int, a double, b double, label int, weight double").select(
+        "id", "label", "weight", array_to_vector(F.array("a", "b")).alias("features"))
+    settings = BoostSettings(max_rounds=8, depth=3)
+    full = B.classifier(settings).fit(df)
+    short = B.classifier(settings, 3).fit(df)
+    want = {r["id"]: r["p"] for r in short.transform(df).select(
+        "id", vector_to_array("probability")[1].alias("p")).collect()}
+    got = {r["id"]: r["p_home_win"] for r in B.first_rounds_probability(full, 3, df).collect()}
+    assert want.keys() == got.keys()
+    assert all(abs(want[k] - got[k]) < 1e-12 for k in want)
