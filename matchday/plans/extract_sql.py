@@ -101,3 +101,12 @@ SELECT match_api_id,
        max(CASE WHEN is_home = 0 THEN p END) AS away_possession_shifted
 FROM lagged GROUP BY match_api_id
 """
+
+CONVERSION_RATE_SQL = f"""
+SELECT match_api_id,
+       CASE WHEN home_shots_shifted > 0 THEN CAST(home_goals_shifted AS DOUBLE) / home_shots_shifted
+            WHEN home_shots_shifted IS NULL OR home_shots_shifted <= 0 THEN 0.0 END AS goals_conversion_rate_home,
+       CASE WHEN away_shots_shifted > 0 THEN CAST(away_goals_shifted AS DOUBLE) / away_shots_shifted
+            WHEN away_shots_shifted IS NULL OR away_shots_shifted <= 0 THEN 0.0 END AS goals_conversion_rate_away
+FROM ({LAGGED_MATCH_FEATURES_SQL}) lagged
+"""

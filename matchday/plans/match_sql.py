@@ -246,3 +246,28 @@ SELECT match_api_id,
        CASE WHEN home_team_goal > away_team_goal THEN 'H' ELSE 'not_H' END AS decoded
 FROM cur
 """
+
+# A null slot takes the most frequent original player of the same team and
+# slot number over strictly earlier dates, the smallest id on a tie.
+LINEUP_FILL_SQL = f"""
+WITH {LINEUP},
+dated AS (
+  SELECT l.match_api_id, l.side, l.slot, l.player_api_id,
+         CASE l.side WHEN 'home' THEN c.home_team_api_id ELSE c.away_team_api_id END AS team,
+         strptime(c.date, '%Y-%m-%d %H:%M:%S') AS ts
+  FROM lineup l JOIN cur c USING (match_api_id)
+),
+counts AS (
+  SELECT e.match_api_id, e.side, e.slot, h.player_api_id AS candidate, count(*) AS n
+  FROM dated e JOIN dated h
+    ON h.team = e.team AND h.slot = e.slot AND h.ts < e.ts AND h.player_api_id IS NOT NULL
+  WHERE e.player_api_id IS NULL
+  GROUP BY e.match_api_id, e.side, e.slot, h.player_api_id
+),
+best AS (
+  SELECT match_api_id, side, slot, candidate FROM counts
+  QUALIFY row_number() OVER (PARTITION BY match_api_id, side, slot ORDER BY n DESC, candidate) = 1
+)
+SELECT d.match_api_id, d.side, d.slot, coalesce(d.player_api_id, b.candidate) AS player_api_id
+FROM dated d LEFT JOIN best b USING (match_api_id, side, slot)
+"""

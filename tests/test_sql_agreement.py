@@ -8,6 +8,7 @@ from matchday.plans import extract, feature_jobs, model_jobs
 from matchday.plans import extract_sql as XQ
 from matchday.plans import match_jobs as J
 from matchday.plans import match_sql as Q
+from matchday.plans import model_sql as MQ
 
 from conftest import assert_same_rows, duckdb_frame
 
@@ -38,6 +39,7 @@ CASES = [
     (J.team_lookup, Q.TEAM_LOOKUP_SQL),
     (J.lineup_lookup, Q.LINEUP_LOOKUP_SQL),
     (model_jobs.label_binarize, Q.LABEL_BINARIZE_SQL),
+    (feature_jobs.lineup_fill, Q.LINEUP_FILL_SQL),
 ]
 
 
@@ -55,6 +57,9 @@ EXTRACT_CASES = [
     (extract.match_details_scan, XQ.EXTRACT_MATCHES_SQL),
     (feature_jobs.clip_possession, XQ.CLIP_POSSESSION_SQL),
     (feature_jobs.lagged_match_features, XQ.LAGGED_MATCH_FEATURES_SQL),
+    (feature_jobs.conversion_rate, XQ.CONVERSION_RATE_SQL),
+    (model_jobs.recent_seasons, MQ.RECENT_SEASONS_SQL),
+    (model_jobs.walk_forward_splits, MQ.WALK_FORWARD_SPLITS_SQL),
 ]
 
 
