@@ -60,6 +60,7 @@ EXTRACT_CASES = [
     (feature_jobs.conversion_rate, XQ.CONVERSION_RATE_SQL),
     (model_jobs.recent_seasons, MQ.RECENT_SEASONS_SQL),
     (model_jobs.walk_forward_splits, MQ.WALK_FORWARD_SPLITS_SQL),
+    (model_jobs.class_weight, MQ.CLASS_WEIGHT_SQL),
 ]
 
 
