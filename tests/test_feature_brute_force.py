@@ -321,3 +321,83 @@ def test_lineup_wide(spark, folder, rated):
     for k, w in want.items():
         g = got[k]
         assert (g is None and w is None) or (g is not None and w is not None and math.isclose(g, w, rel_tol=1e-9)), k
+
+
+# The assembled feature table: every column group against its step or a plain version.
+
+def _close(a, b, rel=1e-7, abs_=1e-9):
+    a, b = _none(a), _none(b)
+    if a is None or b is None:
+        return a is None and b is None
+    return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
+
+
+def test_feature_table_assembles_its_steps(spark, folder, team_inputs, form, player_ewm):
+    table = feature_jobs.feature_table(spark, folder).toPandas().set_index("match_api_id")
+    details = team_inputs.set_index("match_api_id")
+    assert len(table.columns) == 51 and table.index.is_unique
+    assert set(table.index) == set(details.index)
+
+    # Lagged values, conversion, weighted form and efficiency: the step jobs, by side.
+    lagged = feature_jobs.lagged_match_features(spark, folder).toPandas().set_index("match_api_id")
+    conv = feature_jobs.conversion_rate(spark, folder).toPandas().set_index("match_api_id")
+    eff = feature_jobs.shot_efficiency(spark, folder).toPandas().set_index("match_api_id")
+    for part in (lagged, conv, eff):
+        for c in part.columns:
+            assert all(_close(table.loc[k, c], v) for k, v in part[c].items()), c
+    for rec in form.itertuples(index=False):
+        side = "home" if rec.is_home == 1 else "away"
+        for m in ("goals_shifted", "shots_shifted", "goals_conversion_rate"):
+            for kind in ("avg", "stability"):
+                name = f"rolling_{kind}_{m}"
+                assert _close(table.loc[rec.match_api_id, f"{name}_{side}"], getattr(rec, name)), name
+
+    # Season points strictly before the match date, over this table's own matches.
+    by_team = defaultdict(list)
+    for k, r in details.iterrows():
+        res = _none(r.result_match)
+        for side, team in (("home", _none(r.home_team)), ("away", _none(r.away_team))):
+            pts = 3 if res == ("H" if side == "home" else "A") else 1 if res == "D" else 0
+            if team is not None:
+                by_team[(team, r.season)].append((r.date, pts))
+    for k, r in details.iterrows():
+        for side, team in (("home", _none(r.home_team)), ("away", _none(r.away_team))):
+            want = 0 if team is None else sum(p for d, p in by_team[(team, r.season)] if d < r.date)
+            assert table.loc[k, f"points_{side}"] == want, (k, side)
+
+    # Squad means: empty slots filled from the team's earlier lineups, whole-history ratings.
+    slots = [(k, side, n, _none(r[f"{side}_team"]), r.date, _none(r[f"{side}_player_{n}"]))
+             for k, r in details.iterrows() for side in ("home", "away") for n in range(1, 12)]
+    seen = defaultdict(list)
+    for k, side, n, team, date, p in slots:
+        if team is not None and p is not None:
+            seen[(team, n)].append((date, int(p)))
+    ratings = player_ewm.set_index("player_api_id")
+    values = defaultdict(list)
+    for k, side, n, team, date, p in slots:
+        if p is None and team is not None:
+            counts = Counter(q for d, q in seen[(team, n)] if d < date)
+            if counts:
+                top = max(counts.values())
+                p = min(q for q, c in counts.items() if c == top)
+        for r in RATINGS:
+            v = _none(ratings.loc[p, r]) if p is not None and p in ratings.index else None
+            values[(k, side, r)].append(v)
+    for k in details.index:
+        for r in RATINGS:
+            h, a = _mean(values[(k, "home", r)]), _mean(values[(k, "away", r)])
+            assert _close(table.loc[k, f"avg_{SHORT[r]}_home"], h), (k, r)
+            assert _close(table.loc[k, f"avg_{SHORT[r]}_away"], a), (k, r)
+            assert _close(table.loc[k, f"{SHORT[r]}_difference"], None if h is None or a is None else h - a)
+        for s in ("home", "away"):
+            x, y = table.loc[k, f"avg_strength_{s}"], table.loc[k, f"avg_acceleration_{s}"]
+            want = None if _none(x) is None or _none(y) is None else x * y
+            assert _close(table.loc[k, f"{s}_strength_x_acceleration"], want)
+
+    # Calendar columns from the match date.
+    for k, r in details.iterrows():
+        month = r.date.month
+        phase = "early" if month in (8, 9, 10) else "mid" if month in (11, 12, 1) else "late"
+        assert table.loc[k, "seasonal_context"] == phase
+        assert table.loc[k, "day_of_week"] == r.date.day_name()
+        assert bool(table.loc[k, "is_weekend"]) == (r.date.weekday() >= 5)
