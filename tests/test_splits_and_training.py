@@ -6,6 +6,7 @@ import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from matchday.operators import splits as S
@@ -127,3 +128,29 @@ def test_first_rounds_score_like_a_shorter_fit(spark):
     got = {r["id"]: r["p_home_win"] for r in B.first_rounds_probability(full, 3, df).collect()}
     assert want.keys() == got.keys()
     assert all(abs(want[k] - got[k]) < 1e-12 for k in want)
+
+
+@pytest.mark.parametrize("which", ["tables_dir", "odd_dir"])
+def test_feature_vector_agrees_with_long_preprocessing(spark, request, which):
+    from matchday.plans import model_jobs as MJ
+
+    folder = request.getfixturevalue(which)
+    vectors = MJ.feature_vector(spark, folder).select(
+        "split_id", "match_api_id", vector_to_array("features").alias("v"), "names").toPandas()
+    filled = MJ.median_impute(spark, folder).toPandas()
+    hot = MJ.one_hot(spark, folder).toPandas()
+    numeric = {(r.split_id, r.match_api_id, r.feature): r.value for r in filled.itertuples(index=False)}
+    indicator = {(r.split_id, r.match_api_id, f"{r.feature}_{r.category}"): r.indicator
+                 for r in hot.itertuples(index=False)}
+    hot_names = {f"{r.feature}_{r.category}" for r in hot.itertuples(index=False)}
+    assert len(vectors) > 0
+    for rec in vectors.itertuples(index=False):
+        for name, x in zip(rec.names, rec.v):
+            key = (rec.split_id, rec.match_api_id, name)
+            if name in hot_names:
+                assert x == float(indicator.get(key, 0)), key
+            elif key in numeric:
+                assert x == pytest.approx(numeric[key], rel=1e-12, abs=1e-12), key
+            else:
+                # A feature with no training value in its fold is a constant 0.
+                assert x == 0.0, key
