@@ -7,6 +7,7 @@ import pytest
 from matchday.plans import extract, feature_jobs, model_jobs
 from matchday.plans import extract_sql as XQ
 from matchday.plans import match_jobs as J
+from matchday.plans import lineup_sql as LQ
 from matchday.plans import match_sql as Q
 from matchday.plans import model_sql as MQ
 
@@ -40,6 +41,10 @@ CASES = [
     (J.lineup_lookup, Q.LINEUP_LOOKUP_SQL),
     (model_jobs.label_binarize, Q.LABEL_BINARIZE_SQL),
     (feature_jobs.lineup_fill, Q.LINEUP_FILL_SQL),
+    (feature_jobs.player_rating_ewm, LQ.PLAYER_RATING_EWM_SQL),
+    (feature_jobs.lineup_ratings, LQ.LINEUP_RATINGS_SQL),
+    (feature_jobs.squad_ratings, LQ.SQUAD_RATINGS_SQL),
+    (feature_jobs.rating_interaction, LQ.RATING_INTERACTION_SQL),
 ]
 
 
