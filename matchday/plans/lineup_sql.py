@@ -21,21 +21,25 @@ _ALPHA = 0.7
 _SNAPSHOT_KEY = ", ".join(f.name for f in SCHEMAS["player_attributes"].fields if f.name != "id")
 
 
-def _step(r: str) -> str:
+def _step(r: str, ignore_nulls: bool = False) -> str:
     m, o, x = f"e.m_{r}", f"e.o_{r}", f"s.{r}"
     mean = (f"CASE WHEN {x} IS NULL THEN {m} WHEN {m} IS NULL THEN {x} "
             f"ELSE {m} + ({_ALPHA} / ({o} * (1 - {_ALPHA}) + {_ALPHA})) * ({x} - {m}) END AS m_{r}")
-    weight = (f"CASE WHEN {x} IS NULL AND {m} IS NOT NULL THEN {o} * (1 - {_ALPHA}) "
+    decay = "CAST(1 AS DOUBLE)" if ignore_nulls else f"{o} * (1 - {_ALPHA})"
+    weight = (f"CASE WHEN {x} IS NULL AND {m} IS NOT NULL THEN {decay} "
               f"ELSE CAST(1 AS DOUBLE) END AS o_{r}")
     return f"{mean},\n         {weight}"
 
 
 # The state is typed DOUBLE: a bare 1.0 would make the weight a one-digit decimal.
 _FIRST = ",\n         ".join(f"CAST({r} AS DOUBLE) AS m_{r}, CAST(1 AS DOUBLE) AS o_{r}" for r in _RATINGS)
-_NEXT = ",\n         ".join(_step(r) for r in _RATINGS)
 _LAST = ", ".join(f"m_{r} AS {r}" for r in _RATINGS)
 
-PLAYER_EWM_CTE = f"""
+
+def _state_ctes(ignore_nulls: bool) -> str:
+    """Distinct snapshots in (date, id) order and the running state after each one."""
+    step = ",\n         ".join(_step(r, ignore_nulls) for r in _RATINGS)
+    return f"""
 snaps AS (
   SELECT player_api_id, strptime(date, '%Y-%m-%d %H:%M:%S') AS ts, min(id) AS id,
          {", ".join(_RATINGS)}
@@ -46,14 +50,17 @@ ordered AS (
   SELECT *, row_number() OVER (PARTITION BY player_api_id ORDER BY ts, id) AS rn FROM snaps
 ),
 states AS (
-  SELECT player_api_id, rn,
+  SELECT player_api_id, rn, ts,
          {_FIRST}
   FROM ordered WHERE rn = 1
   UNION ALL
-  SELECT s.player_api_id, s.rn,
-         {_NEXT}
+  SELECT s.player_api_id, s.rn, s.ts,
+         {step}
   FROM states e JOIN ordered s ON s.player_api_id = e.player_api_id AND s.rn = e.rn + 1
-),
+)"""
+
+
+PLAYER_EWM_CTE = _state_ctes(False) + f""",
 player_ewm AS (
   SELECT player_api_id, {_LAST} FROM states
   QUALIFY rn = max(rn) OVER (PARTITION BY player_api_id)
@@ -93,3 +100,21 @@ SELECT match_api_id,
        avg_strength_away * avg_acceleration_away AS away_strength_x_acceleration
 FROM squads
 """
+
+# Point in time: nulls skipped without decaying older weights, and each slot
+# takes the state after the player's last snapshot dated strictly before the
+# match (the last of that date in id order).
+LINEUP_RATINGS_ASOF_SQL = f"""WITH RECURSIVE {_state_ctes(True)},
+day_states AS (
+  SELECT player_api_id, ts, {_LAST} FROM states
+  QUALIFY rn = max(rn) OVER (PARTITION BY player_api_id, ts)
+),
+{LINEUP.strip()},
+dated AS (
+  SELECT l.*, strptime(c.date, '%Y-%m-%d %H:%M:%S') AS match_ts
+  FROM lineup l JOIN cur c USING (match_api_id)
+)
+SELECT d.match_api_id, d.side, d.slot, d.player_api_id, {", ".join(f"p.{r}" for r in _RATINGS)}
+FROM dated d ASOF LEFT JOIN day_states p
+  ON d.player_api_id = p.player_api_id AND d.match_ts > p.ts
+"""

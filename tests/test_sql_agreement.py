@@ -43,6 +43,7 @@ CASES = [
     (feature_jobs.lineup_fill, Q.LINEUP_FILL_SQL),
     (feature_jobs.player_rating_ewm, LQ.PLAYER_RATING_EWM_SQL),
     (feature_jobs.lineup_ratings, LQ.LINEUP_RATINGS_SQL),
+    (feature_jobs.lineup_ratings_asof, LQ.LINEUP_RATINGS_ASOF_SQL),
     (feature_jobs.squad_ratings, LQ.SQUAD_RATINGS_SQL),
     (feature_jobs.rating_interaction, LQ.RATING_INTERACTION_SQL),
 ]
