@@ -7,6 +7,7 @@ import pytest
 from matchday.plans import extract, feature_jobs, model_jobs
 from matchday.plans import extract_sql as XQ
 from matchday.plans import match_jobs as J
+from matchday.plans import form_sql as FQ
 from matchday.plans import lineup_sql as LQ
 from matchday.plans import match_sql as Q
 from matchday.plans import model_sql as MQ
@@ -64,6 +65,9 @@ EXTRACT_CASES = [
     (feature_jobs.clip_possession, XQ.CLIP_POSSESSION_SQL),
     (feature_jobs.lagged_match_features, XQ.LAGGED_MATCH_FEATURES_SQL),
     (feature_jobs.conversion_rate, XQ.CONVERSION_RATE_SQL),
+    (feature_jobs.ewm_mean, FQ.EWM_MEAN_SQL),
+    (feature_jobs.ewm_std, FQ.EWM_STD_SQL),
+    (feature_jobs.shot_efficiency, FQ.SHOT_EFFICIENCY_SQL),
     (model_jobs.recent_seasons, MQ.RECENT_SEASONS_SQL),
     (model_jobs.walk_forward_splits, MQ.WALK_FORWARD_SPLITS_SQL),
     (model_jobs.class_weight, MQ.CLASS_WEIGHT_SQL),
