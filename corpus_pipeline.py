@@ -20,7 +20,8 @@ def pass_rules(spark: SparkSession, documents: DataFrame, tables_dir: str) -> Da
 
 def keep_quality(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the classifier, fitted on the folder's labels, finds bad."""
-    return site_quality.keep_good(documents, spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    examples, labels = (spark.read.parquet(f"{tables_dir}/{name}.parquet") for name in ("documents", "labels"))
+    return site_quality.keep_good(documents, labels, examples)
 
 
 def drop_copies(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

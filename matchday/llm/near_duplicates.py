@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from matchday.llm import hash_arrays as ha
 from matchday.llm.components import components
 from matchday.llm.storage import mapped_array, save_array, scratch_folder, written
-from matchday.llm.words import hashed_words, mix
+from matchday.llm.words import hashed_words, mix, small_batches
 
 SHINGLE, COORDINATES = 5, 64
 #: Documents are near duplicates if they share this part, in percent, of all their shingles.
@@ -71,14 +71,13 @@ def _node(shingles: np.ndarray) -> int:
 
 
 def _marks(batches):
-    for b in batches:
+    for b in small_batches(batches, 1):
         rows, values = [], []
         for shingles in shingle_sets(b.column(1)):
             rows.append((len(shingles), _node(shingles) if len(shingles) else None))
             values.append(signature(shingles).astype(np.int32) if len(shingles) else None)
-        if rows:
-            n, node = zip(*rows)
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(n, pa.int64()), pa.array(node, pa.int64()), pa.array(values, pa.list_(pa.int32()))], ["doc_id", "n_shingles", "node", "signature"])
+        n, node = zip(*rows)
+        yield pa.RecordBatch.from_arrays([b.column(0), pa.array(n, pa.int64()), pa.array(node, pa.int64()), pa.array(values, pa.list_(pa.int32()))], ["doc_id", "n_shingles", "node", "signature"])
 
 
 def _prefix_lists(nodes: DataFrame) -> DataFrame:
@@ -115,7 +114,7 @@ def _save_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     sizes = tuple(found.get(s, 0) for s in range(1 << bits))
 
     def sets(batches):
-        for b in batches:
+        for b in small_batches(batches, 1):
             keys = mix(b.column(0).to_numpy(zero_copy_only=False))
             order = np.argsort(keys)
             own = np.sort(order[ha.rows_of_keys(folder, "wanted", sizes, keys[order]) >= 0])

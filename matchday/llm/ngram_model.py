@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from matchday.llm import hash_arrays as ha
 from matchday.llm.storage import mapped_array, save_array, scratch_folder
-from matchday.llm.words import hashed_words, mix
+from matchday.llm.words import hashed_words, mix, small_batches
 
 #: The key of the end token in the word table.
 END = np.uint64(1)
@@ -128,7 +128,7 @@ def fit(texts: DataFrame, text: str = "text") -> NgramModel:
     folder, bits = scratch_folder(texts.sparkSession, "ngrams"), ha.shard_bits(texts)
 
     def count_words(batches):
-        return _blocks((ha.counted(_tokens(b.column(0))[0]) for b in batches), bits)
+        return _blocks((ha.counted(_tokens(b.column(0))[0]) for b in small_batches(batches, 0)), bits)
 
     def save_words(group: pa.Table) -> pa.Table:
         shard, keys, counts = _merged(group)
@@ -142,7 +142,7 @@ def fit(texts: DataFrame, text: str = "text") -> NgramModel:
 
     def count_pairs(batches):
         def pairs():
-            for b in batches:
+            for b in small_batches(batches, 0):
                 tokens, ends = _tokens(b.column(0))
                 if len(ends):
                     yield ha.counted(_pair_keys(_word_rows(folder, word_sizes, tokens), ends))
@@ -246,10 +246,9 @@ def score(model: NgramModel, documents: DataFrame, text: str = "text", keep: tup
     rows = documents.select(*keep, F.col(text).alias("__text"))
 
     def scored(batches):
-        for b in batches:
-            if b.num_rows:
-                found = score_texts(model, b.column(len(keep)))
-                yield pa.RecordBatch.from_arrays([*b.columns[:-1], *map(pa.array, found.values())], [*keep, *found])
+        for b in small_batches(batches, len(keep)):
+            found = score_texts(model, b.column(len(keep)))
+            yield pa.RecordBatch.from_arrays([*b.columns[:-1], *map(pa.array, found.values())], [*keep, *found])
 
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
     return rows.mapInArrow(scored, f"{kept}, n_tokens long, n_known long, base_score double, score double")

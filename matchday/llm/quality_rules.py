@@ -118,8 +118,8 @@ def rejected_by(measures: Measures, order: tuple[Rule, ...]) -> Column:
 
 def keep_good(documents: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
     """The documents that no rule rejects, with their columns as they were. A null text has no words."""
-    rows, words = _with_words(documents, text)
-    return rows.where(rejected_by(text_measures(F.col(text), F.col(words)), cascade_order(documents, rules, text)).isNull()).drop(words)
+    order = cascade_order(documents, rules, text)
+    return documents.where(_let(word_array(F.col(text)), lambda words: rejected_by(text_measures(F.col(text), words), order)).isNull())
 
 
 def report(documents: DataFrame) -> DataFrame:

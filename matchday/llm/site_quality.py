@@ -44,14 +44,15 @@ def text_features(text: Column, words: Column) -> Column:
         F.size(F.array_distinct(lines)) / F.size(lines), F.least(chars / n, F.lit(30.0)) / 10, F.log1p(n) / 10)
 
 
-def fit_text_model(features: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED) -> TextModel:
-    """Fit on documents with a label, 1 for good and 0 for bad; ``most_labelled`` of them by the hash of their ids.
+def fit_text_model(examples: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED) -> TextModel:
+    """Fit on documents with a label, 1 for good and 0 for bad; on ``most_labelled`` labels, by the hash of their ids.
 
-    Without labels of both kinds the model has no opinion.
+    Without examples of both kinds the model has no opinion.
     """
-    labelled = labels.where("quality IN (0, 1)").select(F.col("doc_id").alias("id"), F.col("quality").cast("double").alias("label"))
-    rows = features.join(labelled, F.col("doc_id") == F.col("id")).select("label", "features", F.xxhash64("doc_id").alias("order"))
-    rows = written(rows.orderBy("order", "label").limit(most_labelled).select("label", array_to_vector("features").alias("features")), "labelled")
+    labels = labels.where("quality IN (0, 1)").select(F.col("doc_id").alias("__id"), F.col("quality").cast("double").alias("label"))
+    labels = labels.orderBy(F.xxhash64("__id"), "label").limit(most_labelled)
+    rows = _features(examples.select("doc_id", "text").join(F.broadcast(labels), F.col("doc_id") == F.col("__id")))
+    rows = written(rows.select("label", array_to_vector("__features").alias("features")), "labelled")
     good = rows.agg(F.avg("label")).first()[0]
     if good is None or good in (0.0, 1.0):
         return TextModel((0.0,) * 7, 0.0, 0.5)
@@ -118,20 +119,24 @@ def _features(documents: DataFrame) -> DataFrame:
     return rows.withColumn("__features", text_features(F.col("text"), F.col("__words"))).drop("__words")
 
 
-def _fitted(documents: DataFrame, labels: DataFrame, site: str, section: str) -> tuple[DataFrame, TextModel, DataFrame]:
-    rows = _features(documents.select("doc_id", F.col(site).alias("site"), F.col(section).alias("section"), "text"))
-    rows = written(rows.drop("text").withColumnRenamed("__features", "features"), "features")
-    model = fit_text_model(rows, labels)
-    own = evidence(model, F.col("features"))
-    rows = rows.select("doc_id", "site", "section", own.alias("__evidence"), _chance(own + _logit(F.lit(model.good))).alias("__chance"))
-    return rows, model, site_shares(rows.withColumnRenamed("__chance", "chance"))
+def _judged(documents: DataFrame, model: TextModel) -> DataFrame:
+    """Add each text's evidence, and its chance of being good before anything is known of its site."""
+    rows = _features(documents).withColumn("__evidence", evidence(model, F.col("__features"))).drop("__features")
+    return rows.withColumn("__chance", _chance(F.col("__evidence") + _logit(F.lit(model.good))))
 
 
-def keep_good(documents: DataFrame, labels: DataFrame, least_chance: float = LEAST_CHANCE, site: str = "source", section: str = "lang") -> DataFrame:
-    """The documents that are good with at least this chance, with their columns as they were."""
-    _, model, shares = _fitted(documents, labels, site, section)
-    own = evidence(model, F.col("__features"))
-    rows = _features(documents).withColumn("__evidence", own).withColumn("__chance", _chance(own + _logit(F.lit(model.good))))
+def keep_good(documents: DataFrame, labels: DataFrame, examples: DataFrame | None = None, least_chance: float = LEAST_CHANCE,
+              site: str = "source", section: str = "lang") -> DataFrame:
+    """The documents that are good with at least this chance, with their columns as they were.
+
+    The labels are those of ``examples``, which by default are the documents themselves. Without
+    labels of both kinds all documents stay.
+    """
+    model = fit_text_model(documents if examples is None else examples, labels)
+    if not any(model.weights):
+        return documents
+    rows = _judged(documents, model)
+    shares = site_shares(rows.select(F.col(site).alias("site"), F.col(section).alias("section"), F.col("__chance").alias("chance")))
     return _scored(rows, shares, site, section).where(F.col("__site.chance") >= least_chance).select(*(F.col(f"`{c}`") for c in documents.columns))
 
 
@@ -140,7 +145,8 @@ def quality_report(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     Null and empty texts are judged as texts without words; a null source or language is one of its own.
     """
-    rows, _, shares = _fitted(documents, labels, "source", "lang")
-    rows = _scored(rows, shares, "site", "section")
+    rows = documents.select("doc_id", F.col("source").alias("site"), F.col("lang").alias("section"), "text")
+    rows = written(_judged(rows, fit_text_model(documents, labels)).drop("text"), "judged")
+    rows = _scored(rows, site_shares(rows.select("site", "section", F.col("__chance").alias("chance"))), "site", "section")
     return rows.select("doc_id", F.col("__evidence").alias("text_evidence"), "__site.site_share", "__site.section_share",
                        F.col("__site.chance").alias("good_chance"), (F.col("__site.chance") >= LEAST_CHANCE).alias("kept"))

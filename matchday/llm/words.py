@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,6 +63,17 @@ def _chunks(data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
         at = end
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], column: int, most_bytes: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each has a few MB of text in ``column``, or a single longer text."""
+    for b in batches:
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(b.column(column)), 0).to_numpy(zero_copy_only=False))
+        at = 0
+        while at < b.num_rows:
+            end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + most_bytes, "right")))
+            yield b.slice(at, end - at)
+            at = end
+
+
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words, A-Z in lower case, and the number of words of each text.
 
