@@ -28,7 +28,7 @@ END = np.uint64(1)
 #: Contexts that have no place in the word table.
 START, UNKNOWN = np.uint64(0xFFFFFFFF), np.uint64(0xFFFFFFFE)
 _BLOCK = "shard int, keys binary, counts binary"
-_WORDS_PER_FILE = 1 << 22
+_WORDS_PER_FILE = 1 << 18
 
 
 @dataclass(frozen=True)
