@@ -10,9 +10,13 @@ Two steps keep the lists short without losing a candidate:
 * Prefix: nodes with ``LEAST_EQUAL`` of 64 equal values must meet under one of their
   ``64 - LEAST_EQUAL + 1`` rarest values. Only those are joined, so a passage that many documents
   quote brings nothing together unless it makes up more than half of a document.
-* Skip: in each list, members are first compared with a few pivots only. Lists whose members have
-  ended up in one component are then skipped. Pairs of members that are still apart are compared
-  in full, so nothing depends on the choice of pivots.
+* Skip: in each list, members are first compared with a few pivots only, those that have most in
+  common with others: of a text and its many altered copies, that is the text itself. Lists whose
+  members have ended up in one component are then skipped. Pairs of members that are still apart
+  are compared in full, so nothing depends on the choice of pivots.
+
+What two documents can have in common is at most what each of them shares with any other. Members
+whose own shingles rule a link out in this way are never paired.
 """
 
 from __future__ import annotations
@@ -36,7 +40,7 @@ LEAST_SHARED = 75
 #: Equal signature values that make a candidate: four deviations below the 48 expected at 75 %.
 LEAST_EQUAL = 34
 #: Rounds of comparing with pivots before all that is left is compared.
-PIVOT_ROUNDS = 2
+PIVOT_ROUNDS = 3
 _FACTORS = mix(np.arange(1, COORDINATES + 1)) | np.uint64(1)
 _PLACES = mix(np.arange(101, 101 + SHINGLE)) | np.uint64(1)
 #: Shingles whose values are computed at once.
@@ -81,14 +85,19 @@ def _marks(batches):
 
 
 def _prefix_lists(nodes: DataFrame) -> DataFrame:
-    """(value, node): the postings under which candidates must meet."""
-    posted = nodes.select("node", F.posexplode("signature").alias("place", "low"))
-    posted = posted.select("node", F.shiftleft(F.col("place").cast("long"), 32).bitwiseOR(F.col("low").cast("long").bitwiseAND(0xFFFFFFFF)).alias("value"))
+    """(value, node, size, common): the postings under which candidates must meet.
+
+    ``common`` tells how many others a node meets under all its values.
+    """
+    posted = nodes.select("node", "size", F.posexplode("signature").alias("place", "low"))
+    posted = posted.select("node", "size", F.shiftleft(F.col("place").cast("long"), 32).bitwiseOR(F.col("low").cast("long").bitwiseAND(0xFFFFFFFF)).alias("value"))
     shared = posted.groupBy(F.col("value").alias("met")).agg(F.count("*").alias("members")).where("members > 1")
     rarest = Window.partitionBy("node").orderBy("members", "value")
-    ranked = posted.join(shared, F.col("value") == F.col("met")).withColumn("rank", F.row_number().over(rarest)).withColumn("n", F.count("*").over(Window.partitionBy("node")))
+    ranked = posted.join(shared, F.col("value") == F.col("met")).withColumn("rank", F.row_number().over(rarest))
+    own = Window.partitionBy("node")
+    ranked = ranked.withColumns({"n": F.count("*").over(own), "common": F.sum("members").over(own)})
     # Values that no other node has are rarer still and fill the prefix first.
-    return ranked.where(F.col("rank") <= F.col("n") - LEAST_EQUAL + 1).select("value", "node")
+    return ranked.where(F.col("rank") <= F.col("n") - LEAST_EQUAL + 1).select("value", "node", "size", "common")
 
 
 def _save_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -130,6 +139,36 @@ def _save_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return written(rows.groupBy("node").agg(F.min(F.struct("file", "row", "start", "size")).alias("at")), "sets")
 
 
+def _shared_shingles(sets: DataFrame, bits: int) -> DataFrame:
+    """(node, shared): how many of a set's shingles occur in another of the sets."""
+
+    def dealt(batches):
+        for b in batches:
+            for a in range(0, b.num_rows, 1000):
+                rows = b.slice(a, 1000)
+                found = [_saved_set(x) for x in rows["at"].to_pylist()]
+                keys, owners = np.concatenate(found), np.repeat(rows["node"].to_numpy(), [len(s) for s in found])
+                order = np.argsort(keys)
+                keys, owners = keys[order], owners[order]
+                blocks = [(shard, keys[part].tobytes(), owners[part].tobytes()) for shard, part in ha.shards_of(keys, bits)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*blocks), (pa.int32(), pa.binary(), pa.binary()))], ["shard", "keys", "owners"])
+
+    def met(group: pa.Table) -> pa.Table:
+        keys, owners = (np.concatenate([np.frombuffer(x.as_buffer(), t) for x in group[c]]) for c, t in (("keys", "uint64"), ("owners", "int64")))
+        order = np.argsort(keys)
+        same = np.append(keys[order][1:] == keys[order][:-1], False)
+        nodes, counts = np.unique(owners[order][same | np.roll(same, 1)], return_counts=True)
+        return pa.table({"node": nodes, "n": counts.astype(np.int64)})
+
+    blocks = sets.mapInArrow(dealt, "shard int, keys binary, owners binary")
+    return blocks.groupBy("shard").applyInArrow(met, "node long, n long").groupBy("node").agg(F.sum("n").alias("shared"))
+
+
+def _saved_set(at: dict) -> np.ndarray:
+    folder, name = at["file"].rsplit("/", 1)
+    return mapped_array(folder, f"shingles-{name}", "uint64")[at["start"] : at["start"] + at["size"]]
+
+
 def _confirmed(batches):
     """Links among pairs of saved sets: enough equal signature values, then enough common shingles."""
     for b in batches:
@@ -142,7 +181,7 @@ def _confirmed(batches):
             lows = [mapped_array(f, f"signatures-{n}", "uint32").reshape(-1, COORDINATES)[r] for f, n, r in ((xf, xn, x["row"]), (yf, yn, y["row"]))]
             if np.count_nonzero(lows[0] == lows[1]) < LEAST_EQUAL:
                 continue
-            both = np.concatenate([mapped_array(f, f"shingles-{n}", "uint64")[s["start"] : s["start"] + s["size"]] for f, n, s in ((xf, xn, x), (yf, yn, y))])
+            both = np.concatenate((_saved_set(x), _saved_set(y)))
             both.sort(kind="stable")
             common = np.count_nonzero(both[1:] == both[:-1])
             keep[i] = 100 * common >= LEAST_SHARED * (len(both) - common)
@@ -157,7 +196,7 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _labelled(lists: DataFrame, links: DataFrame) -> DataFrame:
     """The lists that still hold more than one component, with each member's component."""
     parts = components(links).withColumnRenamed("node", "of")
-    lists = lists.join(parts, F.col("node") == F.col("of"), "left").select("value", "node", F.coalesce("component", "node").alias("component"))
+    lists = lists.join(parts, F.col("node") == F.col("of"), "left").select("value", "node", "size", "shared", "common", F.coalesce("component", "node").alias("component"))
     apart = lists.groupBy(F.col("value").alias("list")).agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
     return written(lists.join(apart, F.col("value") == F.col("list"), "left_semi"), "lists")
 
@@ -170,23 +209,28 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     documents without an id are components of their own, named null, and are kept.
     """
     marks = written(documents.select("doc_id", "text").mapInArrow(_marks, "doc_id long, n_shingles long, node long, signature array<int>"), "marks")
-    nodes = marks.where("node IS NOT NULL AND doc_id IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.any_value("signature").alias("signature"))
+    nodes = marks.where("node IS NOT NULL AND doc_id IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("size"), F.any_value("signature").alias("signature"))
     nodes = written(nodes, "nodes")
     lists = written(_prefix_lists(nodes), "lists")
     wanted = nodes.select("node", "doc_id").join(lists.select("node").distinct(), "node", "left_semi")
     sets = _save_sets(documents, wanted)
+    lists = lists.join(_shared_shingles(sets, ha.shard_bits(documents)), "node").where(100 * F.col("shared") >= LEAST_SHARED * F.col("size"))
+    lists = written(lists, "lists")
 
     apart, links = lists.withColumn("component", F.col("node")), None
     for turn in range(PIVOT_ROUNDS + 1):
+        others = apart.select(F.col("value").alias("list"), F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("shared").alias("other_shared"), F.col("component").alias("other_component"), "common")
+        apart = apart.drop("common")
         if turn < PIVOT_ROUNDS:
-            # One pivot for each eighth of the lists, so that a group in many lists gets several.
-            order = F.struct(F.xxhash64("node", F.pmod("value", F.lit(8)), F.lit(turn)).alias("order"), "node", "component")
-            pivots = apart.groupBy(F.col("value").alias("list")).agg(F.min(order).alias("pivot"))
-            met = apart.join(pivots, F.col("value") == F.col("list")).select("node", "component", F.col("pivot.node").alias("other"), F.col("pivot.component").alias("other_component"))
-        else:
-            others = apart.select(F.col("value").alias("list"), F.col("node").alias("other"), F.col("component").alias("other_component"))
-            met = apart.join(others, (F.col("value") == F.col("list")) & (F.col("node") < F.col("other")) & (F.col("component") != F.col("other_component")))
-        pairs = met.where("component <> other_component").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+            # An eighth of the lists weighs its members alike, so that a group in many lists gets several pivots.
+            chance = F.pmod(F.xxhash64("other", F.pmod("list", F.lit(8)), F.lit(turn)), F.lit(1000)) / 1000
+            others = others.groupBy("list").agg(F.max_by(F.struct("other", "other_size", "other_shared", "other_component"), F.struct(F.col("common") * (1 - turn * chance / 10), "other")).alias("pivot")).select("list", "pivot.*")
+        met = (F.col("value") == F.col("list")) & (F.col("component") != F.col("other_component"))
+        common = F.least("shared", "other_shared")
+        met &= 100 * common >= LEAST_SHARED * (F.col("size") + F.col("other_size") - common)
+        if turn == PIVOT_ROUNDS:
+            met &= F.col("node") < F.col("other")
+        pairs = apart.join(others, met).select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
         found = _links(pairs, sets)
         links = found if links is None else links.unionByName(found)
         if turn < PIVOT_ROUNDS:
