@@ -13,7 +13,6 @@ Layout:
   windows, lineups, profiles, splits, preprocessing, metrics, statistics)
 * ``plans``      composite jobs: extraction, feature table, training, scoring,
   and one job per named query taking ``(spark, tables_dir)``
-* ``streaming``  micro-batch scoring of arriving feature files
 """
 
 __all__ = ["__version__"]

@@ -22,8 +22,6 @@ from matchday.sources.tables import SIDES, SLOTS
 # The four ratings carried into match features, in the order they are reported.
 LINEUP_RATINGS = ("overall_rating", "acceleration", "strength", "aggression")
 RATING_ALPHA = 0.7
-# At alpha 0.7 a snapshot 64 positions back weighs below 0.3 ** 63 ~ 1e-33.
-RATING_FRAME = 64
 
 
 def lineup_fill(lineup: DataFrame, team: str = "team", date: str = "date",
@@ -58,7 +56,7 @@ def rating_states(snapshots: DataFrame, ratings: Sequence[str] = LINEUP_RATINGS,
                   alpha: float = RATING_ALPHA, ignore_nulls: bool = False) -> DataFrame:
     """Running weighted mean of each rating at every snapshot of a player, in (date, id) order."""
     return ewm(snapshots, {r: r for r in ratings}, alpha, order=("date", "id"),
-               key=[F.col("player_api_id")], max_rows=RATING_FRAME, ignore_nulls=ignore_nulls)
+               key=[F.col("player_api_id")], ignore_nulls=ignore_nulls)
 
 
 def player_rating_ewm(attributes: DataFrame, ratings: Sequence[str] = LINEUP_RATINGS,
@@ -89,16 +87,16 @@ def lineup_ratings_asof(lineup: DataFrame, attributes: DataFrame, date: str = "d
     Running states at each snapshot (nulls skipped without changing later
     weights) are unioned with the slot rows, and each slot row takes the
     latest state of a strictly earlier date per player: an as-of join as one
-    window. A slot without such a snapshot gets nulls.
+    window. Of snapshots that share a date, the one with the largest id counts. A slot without such a snapshot gets nulls.
     """
     # Slot rows carry a null state (not a struct of nulls), so ``last`` skips them.
     state_type = T.StructType([T.StructField(r, T.DoubleType()) for r in ratings])
     states = (rating_states(distinct_snapshots(attributes, ratings), ratings, alpha,
                             ignore_nulls=True)
               .filter(F.col("player_api_id").isNotNull())
-              .select(F.col("player_api_id").alias(player), F.col("date").alias("_at"),
-                      F.struct(*[F.col(r).cast("double").alias(r) for r in ratings]).alias("_state"),
-                      F.lit(False).alias("_slot")))
+              .groupBy(F.col("player_api_id").alias(player), F.col("date").alias("_at"))
+              .agg(F.max_by(F.struct(*[F.col(r).cast("double").alias(r) for r in ratings]), "id").alias("_state"))
+              .withColumn("_slot", F.lit(False)))
     slots = (lineup.filter(F.col(player).isNotNull())
              .withColumns({"_at": as_timestamp_ntz(date), "_state": F.lit(None).cast(state_type),
                            "_slot": F.lit(True)}))

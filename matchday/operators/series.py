@@ -117,16 +117,13 @@ def momentum_slope(df: DataFrame, points: str = "points_before", out: str = "mom
 
 def ewm(df: DataFrame, columns: Mapping[str, str], alpha: float, order: Sequence[str],
         key: Sequence[str | Column] | None = None, team: str = "team",
-        std: Mapping[str, str] | None = None, max_rows: int = 256,
-        ignore_nulls: bool = False) -> DataFrame:
+        std: Mapping[str, str] | None = None, ignore_nulls: bool = False) -> DataFrame:
     """Running exponentially weighted mean (and deviation) per series, current row included.
 
     ``columns`` maps output mean names to source columns and ``std`` maps
-    output deviation names to source columns. Each row folds its last
-    ``max_rows`` rows: older rows weigh at most about ``0.78 ** max_rows``
-    (``(1 - alpha) ** max_rows`` without nulls), far below double precision
-    for the default, and the frame keeps the per-row work bounded for long
-    series. Rows without a value repeat the latest value row's outputs.
+    output deviation names to source columns. Each row folds its whole
+    history, so nothing depends on how long a series is. Rows without a value
+    repeat the latest value row's outputs.
     With ``ignore_nulls`` missing values do not decay the weight of older ones.
     """
     std = dict(std or {})
@@ -142,11 +139,10 @@ def ewm(df: DataFrame, columns: Mapping[str, str], alpha: float, order: Sequence
         part = list(key)
         known = F.lit(True)
     w = Window.partitionBy(*part).orderBy(*order)
-    frame = w.rowsBetween(-(max_rows - 1), 0)
-    fill = w.rowsBetween(Window.unboundedPreceding, 0)
+    history = w.rowsBetween(Window.unboundedPreceding, 0)
     field = {s: f"x{i}" for i, s in enumerate(sources)}
     obs = F.collect_list(F.struct(*[F.col(s).cast("double").alias(field[s]) for s in sources]))
-    df = df.withColumn("_obs", obs.over(frame))
+    df = df.withColumn("_obs", obs.over(history))
     # One fold per source column on value rows; both outputs read the same state.
     df = df.withColumns({f"_st_{field[s]}": F.when(F.col(s).isNotNull(),
                                                    ewm_state(F.col("_obs"), field[s], alpha, ignore_nulls))
@@ -157,5 +153,5 @@ def ewm(df: DataFrame, columns: Mapping[str, str], alpha: float, order: Sequence
     for name, src in std.items():
         outs[name] = state_std(F.col(f"_st_{field[src]}"))
     df = df.withColumns(outs).drop("_obs", *[f"_st_{field[s]}" for s in sources])
-    return df.withColumns({name: F.when(known, F.last(name, ignorenulls=True).over(fill))
+    return df.withColumns({name: F.when(known, F.last(name, ignorenulls=True).over(history))
                            for name in outs})

@@ -79,12 +79,12 @@ def outlier_bounds_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _masked(spark: SparkSession, tables_dir: str) -> DataFrame:
     r, num = _numeric_by_fold(spark, tables_dir)
-    num = materialize(num)
-    return P.outlier_mask(num, P.outlier_bounds(num.filter(F.col("feature").isin(*r.masked))))
+    num = materialize(num.filter(F.col("feature").isin(*r.masked)))
+    return P.outlier_mask(num, P.outlier_bounds(num))
 
 
 def outlier_mask(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Numeric values outside their fold's fences set to null; booleans pass untouched."""
+    """Numeric values outside their fold's fences set to null."""
     return _masked(spark, tables_dir).select("split_id", "match_api_id", "feature", "value")
 
 

@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
-import numpy as np
-import pandas as pd
 import pytest
 
 from matchday.session import local_session
-from matchday.sources.tables import SCHEMAS, table_path
 
 
 def data_root() -> str:
@@ -44,58 +39,3 @@ def odd_dir() -> str:
     if not os.path.isdir(odd):
         pytest.skip("no odd tables next to the test data")
     return odd
-
-
-def duckdb_frame(tables_dir: str, sql: str) -> pd.DataFrame:
-    con = duckdb.connect()
-    for name in SCHEMAS:
-        path = table_path(tables_dir, name)
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
-
-
-def _norm(v):
-    if v is None or v is pd.NA or v is pd.NaT:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if isinstance(v, np.ndarray):
-        return tuple(_norm(x) for x in v.tolist())
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
-    if isinstance(v, np.datetime64):
-        return pd.Timestamp(v).to_pydatetime()
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
-def rows_of(df: pd.DataFrame, columns) -> list[tuple]:
-    out = []
-    for rec in df[list(columns)].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return out
-
-
-def _sort_key(row):
-    return tuple((v is None, str(type(v)), v if not isinstance(v, tuple) else str(v)) for v in row)
-
-
-def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9, abs_: float = 1e-9):
-    cols = list(actual.columns)
-    assert sorted(cols) == sorted(expected.columns), (cols, list(expected.columns))
-    a = sorted(rows_of(actual, cols), key=_sort_key)
-    e = sorted(rows_of(expected, cols), key=_sort_key)
-    assert len(a) == len(e), f"row counts differ: {len(a)} vs {len(e)}"
-    for ra, re_ in zip(a, e):
-        for c, x, y in zip(cols, ra, re_):
-            if isinstance(x, float) or isinstance(y, float):
-                if x is None or y is None:
-                    assert x is None and y is None, (c, ra, re_)
-                else:
-                    assert math.isclose(x, y, rel_tol=rel, abs_tol=abs_), (c, ra, re_)
-            else:
-                assert x == y, (c, ra, re_)

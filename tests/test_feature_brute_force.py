@@ -19,7 +19,7 @@ import pytest
 from matchday.plans import extract, feature_jobs, match_jobs
 from matchday.sources.tables import table_path
 
-from conftest import assert_same_rows
+from frames import assert_same_rows
 
 RATINGS = ("overall_rating", "acceleration", "strength", "aggression")
 SHORT = {"overall_rating": "overall", "acceleration": "acceleration", "strength": "strength",

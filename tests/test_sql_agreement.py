@@ -12,7 +12,7 @@ from matchday.plans import lineup_sql as LQ
 from matchday.plans import match_sql as Q
 from matchday.plans import model_sql as MQ
 
-from conftest import assert_same_rows, duckdb_frame
+from frames import assert_same_rows, duckdb_frame
 
 CASES = [
     (J.match_result, Q.MATCH_RESULT_SQL),
