@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text layout of every date column in the source database.
-SOURCE_DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Text layout of every date column in the source database: YYYY-MM-DD HH:MM:SS.
+SOURCE_DATE_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -14,13 +14,15 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_timestamp(text: str | Column, fmt: str = SOURCE_DATE_FORMAT) -> Column:
-    """Text to ``TIMESTAMP_NTZ``; text that does not parse fails the job.
+def parse_timestamp(text: str | Column) -> Column:
+    """Text in the source layout to ``TIMESTAMP_NTZ``; anything else fails the job.
 
-    The explicit ``raise_error`` keeps that behaviour when ANSI mode is off.
+    The text never passes through a type with a time zone, so hours that a
+    clock change skips or repeats in the session's zone stay as written. The
+    explicit ``raise_error`` keeps failures when ANSI mode is off.
     """
     t = _col(text)
-    parsed = F.try_to_timestamp(t, F.lit(fmt)).cast("timestamp_ntz")
+    parsed = F.when(t.rlike(SOURCE_DATE_LAYOUT), t.try_cast("timestamp_ntz"))
     return (F.when(t.isNotNull() & parsed.isNull(),
                    F.raise_error(F.concat(F.lit("unparseable date: "), t)))
             .otherwise(parsed))
@@ -36,13 +38,15 @@ def epoch_micros(ts: str | Column) -> Column:
 
     Range frames need a numeric order key; this one keeps wall-clock order.
     """
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                            as_timestamp_ntz(ts))
+    t = as_timestamp_ntz(ts)
+    seconds = F.hour(t) * 3600 + F.minute(t) * 60 + F.date_part(F.lit("SECOND"), t)
+    return F.unix_date(t.cast("date")).cast("long") * MICROS_PER_DAY + (seconds * 1_000_000).cast("long")
 
 
 def whole_days_between(start: str | Column, end: str | Column) -> Column:
     """Number of whole 24-hour days from ``start`` to ``end``."""
-    return F.timestamp_diff("DAY", as_timestamp_ntz(start), as_timestamp_ntz(end)).cast("int")
+    micros = epoch_micros(end) - epoch_micros(start)
+    return (micros / MICROS_PER_DAY).cast("int")
 
 
 def season_phase(date: str | Column) -> Column:

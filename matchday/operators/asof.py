@@ -41,13 +41,12 @@ def probe_points(timeline: DataFrame, points: str = "points", team: str = "team"
     date with a match in it, played that day or not. They are unioned into
     the timeline with no points, one strictly-before running sum per
     (team, season) serves probes and matches alike, and only probes are kept.
-    The date list of a season is bounded by the calendar (a few hundred days),
-    so it is broadcast to the teams of that season by an equi-join on season.
+    Teams and dates meet by an equi-join on season.
     """
     played = timeline.filter(F.col(team).isNotNull() & F.col(date).isNotNull())
     teams = played.select(team, season).distinct()
     dates = played.select(season, date).distinct()
-    probes = (teams.join(F.broadcast(dates), season)
+    probes = (teams.join(dates, season)
               .select(team, season, date, F.lit(0).alias(points), F.lit(True).alias("_probe")))
     rows = played.select(team, season, date, F.col(points).cast("int").alias(points),
                          F.lit(False).alias("_probe"))

@@ -45,6 +45,7 @@ class BoostSettings:
     patience: int = 75
     seed: int = 42
     parallel_folds: int = 8
+    rows_per_partition: int = 50_000
 
 
 @dataclass(frozen=True)
@@ -163,7 +164,8 @@ def write_design(features: DataFrame, splits: DataFrame, r: P.Routes, path: str,
     params.write.mode("errorifexists").parquet(f"{path}/parameters")
     params = spark.read.parquet(f"{path}/parameters")
     rows, names = design_rows(features, splits, params, r, pairs, result, key)
-    rows.write.mode("errorifexists").partitionBy("split_id").parquet(f"{path}/rows")
+    # Rows of a fold lie together in files of even size, large folds in several.
+    rows.hint("rebalance", "split_id").write.mode("errorifexists").partitionBy("split_id").parquet(f"{path}/rows")
     return Design(f"{path}/rows", tuple(names), params, tuple(pairs))
 
 
@@ -185,13 +187,23 @@ def classifier(settings: BoostSettings, rounds: int | None = None) -> GBTClassif
                          seed=settings.seed, lossType="logistic")
 
 
+def in_fixed_order(rows: DataFrame, count: int, settings: BoostSettings, key: str = "match_api_id") -> DataFrame:
+    """``rows`` dealt and sorted by their key alone.
+
+    Row sampling follows partitions and the order in them. Fixing both makes a fit depend on the
+    seed and the rows, and not on how the rows were stored.
+    """
+    partitions = max(1, math.ceil(count / settings.rows_per_partition))
+    return rows.repartition(partitions, key).sortWithinPartitions(key)
+
+
 def fit_all_rounds(train: DataFrame, validation: DataFrame,
                    settings: BoostSettings) -> tuple[GBTClassificationModel, int]:
     """Fit every round and pick the round count on validation loss with the patience rule."""
-    positives = train.filter(F.col("label") == 1).limit(1).count()
-    if positives == 0:
+    sizes = train.agg(F.count("*").alias("rows"), F.count_if(F.col("label") == 1).alias("positives")).first()
+    if sizes["positives"] == 0:
         raise ValueError(f"no {POSITIVE} rows among the training labels")
-    full = classifier(settings).fit(train)
+    full = classifier(settings).fit(in_fixed_order(train, sizes["rows"], settings))
     if validation.limit(1).count() == 0:
         # Nothing to stop on: keep every round.
         return full, full.getNumTrees
@@ -204,7 +216,7 @@ def fit_with_patience(train: DataFrame, validation: DataFrame,
     full, rounds = fit_all_rounds(train, validation, settings)
     if rounds >= full.getNumTrees:
         return full, rounds
-    return classifier(settings, rounds).fit(train), rounds
+    return classifier(settings, rounds).fit(in_fixed_order(train, train.count(), settings)), rounds
 
 
 def first_rounds_probability(model: GBTClassificationModel, rounds: int, rows: DataFrame,

@@ -38,9 +38,18 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def distinct_rows_with_copies(df: DataFrame) -> DataFrame:
-    """Distinct rows of ``df`` with ``copies``, the number of identical raw rows."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a whole row, nulls included; equal exactly for rows equal in every column.
+
+    Grouping on it compares rows with long payload texts without shuffling the texts.
+    """
+    return F.sha2(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}), 256)
+
+
+def distinct_rows_with_copies(df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns of each distinct row of ``df``, with ``copies``, the number of identical raw rows."""
+    rows = df.select(*keep, row_digest(df).alias("_digest"))
+    return rows.groupBy(*keep, "_digest").agg(F.count(F.lit(1)).alias("copies")).drop("_digest")
 
 
 def conflicting_match_ids(matches: DataFrame, key: str = "match_api_id",
@@ -48,10 +57,10 @@ def conflicting_match_ids(matches: DataFrame, key: str = "match_api_id",
     """Keys that still carry several distinct rows once exact copies are removed.
 
     Such keys would multiply rows in every merge on the key. Rows are compared
-    whole, so the distinct step shuffles the full row; only keys with two or
-    more versions survive the second aggregation.
+    whole, by their digests; only keys with two or more versions survive the
+    second aggregation.
     """
-    return (distinct_rows(matches)
+    return (distinct_rows_with_copies(matches, [key, version])
             .groupBy(key)
             .agg(F.count(F.lit(1)).alias("versions"),
                  F.min(version).alias("first_id"),

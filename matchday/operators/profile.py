@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchday.operators.matches import row_digest
+
 
 def table_profile(df: DataFrame, key: str = "match_api_id", period: str = "season") -> DataFrame:
     """One row: row count, distinct non-null keys and the sorted distinct periods.
@@ -24,7 +26,7 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 def duplicate_profile(df: DataFrame) -> DataFrame:
     """Distinct rows and the copies beyond the first, comparing whole rows with nulls equal."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    groups = df.groupBy(row_digest(df).alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
                       F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("repeats"))
 

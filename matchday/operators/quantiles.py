@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchday.session import materialize
+
 # Buckets per group for the exact form; each bucket holds about 1/BUCKETS of
 # a group's distinct values.
 BUCKETS = 128
@@ -50,8 +52,9 @@ def exact_percentiles(df: DataFrame, group: Sequence[str], value: str, probs: Se
     edges = counted.groupBy(*group).agg(
         F.percentile_approx(value, cuts, SKETCH_ACCURACY).alias("_edges"))
     # One row per group; the planner broadcasts it only when the groups are few.
-    bucketed = counted.join(edges, group).withColumn(
-        "_b", F.size(F.filter("_edges", lambda e: e < F.col(value)))).drop("_edges")
+    # Sketches that are merged again can differ, which would move values to other buckets; so they are cut once.
+    bucketed = materialize(counted.join(edges, group).withColumn(
+        "_b", F.size(F.filter("_edges", lambda e: e < F.col(value)))).drop("_edges"))
     sizes = bucketed.groupBy(*group, "_b").agg(F.sum("_c").alias("_bn"))
     w_group = Window.partitionBy(*group)
     w_before = w_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

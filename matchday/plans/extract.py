@@ -1,8 +1,9 @@
 """Extraction: raw source tables to the match details table of one league.
 
-One plan: payloads are read into four numbers per raw row before any
-exchange (so no XML text is shuffled), the current version of each match is
-kept, the league filter applies, team and player ids are checked against
+One plan: the league filter reaches the scan, payloads of the rows it leaves
+are read into four numbers before any exchange (so no XML text is shuffled),
+rows that a later row of their match replaces are dropped, team and player
+ids are checked against
 their tables, and each side takes the shots and possession of its team's
 previous kept match from a window over the team timeline.
 """
@@ -19,7 +20,8 @@ from matchday.operators import matches as M
 from matchday.operators.asof import previous_match
 from matchday.operators.timeline import attach_sides, team_rows, with_series_key
 from matchday.session import ensure_checkpoint_dir
-from matchday.sources.staging import MATCH_DETAILS, new_run_folder, read_match_details, write_match_details
+from matchday.sources.staging import (MATCH_DETAILS, new_run_folder, read_match_details, replace_table,
+                                        write_match_details)
 from matchday.sources.tables import SIDES, SLOT_COLUMNS, SLOTS, Tables, load_tables
 
 PAYLOAD_NUMBERS = ("home_team_shots", "away_team_shots", "last_homepos", "last_awaypos")
@@ -29,8 +31,7 @@ def payload_numbers(matches: DataFrame) -> DataFrame:
     """Replace the shoton and possession payloads by the numbers extraction needs.
 
     Shots count ``team`` elements equal to each side's team id; possession is
-    the last ``homepos`` and ``awaypos`` reading. ``_has_possession`` keeps
-    the payload's presence for the league filter.
+    the last ``homepos`` and ``awaypos`` reading.
     """
     teams = element_texts("shoton", "team")
     return (matches
@@ -40,7 +41,6 @@ def payload_numbers(matches: DataFrame) -> DataFrame:
                 "away_team_shots": count_equal("_teams", "away_team_api_id"),
                 "last_homepos": last_int("possession", "homepos"),
                 "last_awaypos": last_int("possession", "awaypos"),
-                "_has_possession": F.col("possession").isNotNull(),
             })
             .drop("_teams", "shoton", "possession"))
 
@@ -84,9 +84,12 @@ def match_details(tables: Tables, league_id: int = M.DEFAULT_LEAGUE_ID,
     raw = tables.matches.select(
         "id", "match_api_id", "league_id", "season", "stage", "date", "home_team_api_id",
         "away_team_api_id", "home_team_goal", "away_team_goal", *SLOT_COLUMNS, "shoton", "possession")
-    current = M.latest_match_rows(payload_numbers(raw))
-    kept = M.match_filter(current, tables.leagues, league_id, excluded_season,
-                          present=F.col("_has_possession"))
+    wanted = M.match_filter(raw, tables.leagues, league_id, excluded_season)
+    # A row outside the filter may be the current one, so versions are told from all rows' ids.
+    newest = tables.matches.groupBy(F.col("match_api_id").alias("_match")).agg(F.max("id").alias("_newest"))
+    kept = M.latest_match_rows(payload_numbers(wanted)).join(
+        newest, F.col("match_api_id").eqNullSafe(F.col("_match")) & F.col("id").eqNullSafe(F.col("_newest")),
+        "left_semi")
     kept = kept.withColumn("date", parse_timestamp("date"))
     kept = M.team_lookup(kept, tables.teams).drop("home_team_name", "away_team_name")
     kept = check_lineups(kept, tables.players)
@@ -100,15 +103,14 @@ def extract_matches(spark: SparkSession, tables_dir: str, league_id: int = M.DEF
                     staging_dir: str | None = None) -> DataFrame:
     """Build, stage and read back the match details table of one league.
 
-    The table is written as headed CSV in date order to a new folder under
-    ``staging_dir`` (by default the session's shared checkpoint folder), and
-    the staged copy is returned, so later steps start from the written table
-    instead of recomputing the extraction.
+    The table ``match_details`` in ``staging_dir`` (by default the session's
+    shared checkpoint folder) is replaced, in date order, and the written copy
+    is returned, so later steps start from it instead of recomputing the
+    extraction.
     """
     details = match_details(load_tables(spark, tables_dir), league_id, excluded_season)
-    parent = staging_dir or ensure_checkpoint_dir(spark)
-    path = write_match_details(details, new_run_folder(parent, "match_details"))
-    return read_match_details(spark, path)
+    table = f"{(staging_dir or ensure_checkpoint_dir(spark)).rstrip('/')}/match_details"
+    return replace_table(details.orderBy("date", "match_api_id"), table)
 
 
 def extract_matches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,7 +119,7 @@ def extract_matches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def match_details_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage the default league's match details, then read every staged file back by header."""
+    """Export the default league's match details as CSV, then read every file back by header."""
     details = match_details(load_tables(spark, tables_dir))
-    path = write_match_details(details, new_run_folder(ensure_checkpoint_dir(spark), "match_details"))
+    path = write_match_details(details, new_run_folder(ensure_checkpoint_dir(spark), "match_details_csv"))
     return read_match_details(spark, path)

@@ -103,8 +103,11 @@ def materialized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def team_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Squad, conversion, form, efficiency, calendar, rest, momentum and streak per match."""
-    return feature_table(spark, tables_dir)
+    """Each match's teams and lagged numbers with squad, conversion, form, efficiency, calendar,
+    rest, momentum and streak columns; the feature table adds season points and drops the teams.
+    """
+    attributes = load_tables(spark, tables_dir).player_attributes
+    return FT.team_features(extract_matches(spark, tables_dir), attributes)
 
 
 def current_lineup(spark: SparkSession, tables_dir: str) -> DataFrame:

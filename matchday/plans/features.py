@@ -48,6 +48,9 @@ FEATURE_COLUMNS = (
     "seasonal_context", "day_of_week", "is_weekend",
     *[f"{c}_{s}" for c in ("rest_period", "momentum", "streak") for s in SIDES],
 )
+# The lagged match table with what is known of each side's team; season points come later.
+TEAM_FEATURE_COLUMNS = (*KEY_COLUMNS, "home_team", "away_team",
+                        *[c for c in FEATURE_COLUMNS if c not in (*KEY_COLUMNS, "points_home", "points_away")])
 # Bookkeeping and leakage columns kept out of the predictors.
 NON_PREDICTORS = ("match_api_id", "season", "stage", "date", "result_match", "points_home", "points_away")
 PREDICTORS = tuple(c for c in FEATURE_COLUMNS if c not in NON_PREDICTORS)
@@ -153,19 +156,29 @@ def squad_columns(details: DataFrame, attributes: DataFrame, point_in_time: bool
     return L.squad_ratings(rated)
 
 
-def feature_table(details: DataFrame, attributes: DataFrame, point_in_time: bool = False,
-                  span: float = FORM_SPAN, momentum_window: int = MOMENTUM_WINDOW) -> DataFrame:
-    """The 52-column feature table, one row per match of the details table."""
+def match_features(details: DataFrame, attributes: DataFrame, point_in_time: bool = False,
+                   span: float = FORM_SPAN, momentum_window: int = MOMENTUM_WINDOW) -> DataFrame:
+    """Every feature column beside the match's keys and teams, one row per match of the details table."""
     details = clean_details(details)
-    base = details.select(*KEY_COLUMNS)
+    base = details.select(*KEY_COLUMNS, "home_team", "away_team")
     team = team_side_columns(details, span, momentum_window)
     squad = squad_columns(details, attributes, point_in_time)
-    out = (base.join(team, "match_api_id", "left").join(squad, "match_api_id", "left")
-           .withColumns({
-               "home_strength_x_acceleration": L.interaction("avg_strength_home", "avg_acceleration_home"),
-               "away_strength_x_acceleration": L.interaction("avg_strength_away", "avg_acceleration_away"),
-               "seasonal_context": season_phase("date"),
-               "day_of_week": day_name("date"),
-               "is_weekend": is_weekend("date"),
-           }))
-    return out.select(*FEATURE_COLUMNS)
+    return (base.join(team, "match_api_id", "left").join(squad, "match_api_id", "left")
+            .withColumns({
+                "home_strength_x_acceleration": L.interaction("avg_strength_home", "avg_acceleration_home"),
+                "away_strength_x_acceleration": L.interaction("avg_strength_away", "avg_acceleration_away"),
+                "seasonal_context": season_phase("date"),
+                "day_of_week": day_name("date"),
+                "is_weekend": is_weekend("date"),
+            }))
+
+
+def feature_table(details: DataFrame, attributes: DataFrame, point_in_time: bool = False,
+                  span: float = FORM_SPAN, momentum_window: int = MOMENTUM_WINDOW) -> DataFrame:
+    """The 52-column feature table, one row per match of the details table."""
+    return match_features(details, attributes, point_in_time, span, momentum_window).select(*FEATURE_COLUMNS)
+
+
+def team_features(details: DataFrame, attributes: DataFrame) -> DataFrame:
+    """The lagged match table with both teams' squad, form, calendar, rest, momentum and streak columns."""
+    return match_features(details, attributes).select(*TEAM_FEATURE_COLUMNS)

@@ -23,7 +23,7 @@ from matchday.operators import profile as P
 from matchday.operators import series as S
 from matchday.operators.asof import previous_match, probe_points
 from matchday.operators.timeline import match_team_rows, with_series_key
-from matchday.sources.tables import load_tables
+from matchday.sources.tables import SIDES, load_tables
 
 TIMELINE_COLUMNS = ("match_api_id", "is_home", "team", "season", "stage", "date",
                     "team_goal", "opponent_goal")
@@ -42,21 +42,23 @@ def match_result(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def xml_shot_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shots on target per side, counted in each match's own shoton payload."""
-    m = current_matches(spark, tables_dir, ["home_team_api_id", "away_team_api_id", "shoton"])
-    texts = m.select("match_api_id", "home_team_api_id", "away_team_api_id",
-                     element_texts("shoton", "team").alias("_teams"))
-    sides = F.array(
-        F.struct(F.lit("home").alias("side"), F.col("home_team_api_id").alias("team")),
-        F.struct(F.lit("away").alias("side"), F.col("away_team_api_id").alias("team")))
-    return (texts.select("match_api_id", "_teams", F.inline(sides))
-            .select("match_api_id", "side", "team", count_equal("_teams", "team").alias("shots")))
+    # Payloads become two numbers before the exchange that picks current rows.
+    counted = (load_tables(spark, tables_dir).matches
+               .select("id", "match_api_id", "home_team_api_id", "away_team_api_id",
+                       element_texts("shoton", "team").alias("_teams"))
+               .withColumns({f"{s}_shots": count_equal("_teams", f"{s}_team_api_id") for s in SIDES})
+               .drop("_teams"))
+    sides = F.array(*[F.struct(F.lit(s).alias("side"), F.col(f"{s}_team_api_id").alias("team"),
+                               F.col(f"{s}_shots").alias("shots")) for s in SIDES])
+    return M.latest_match_rows(counted).select("match_api_id", F.inline(sides))
 
 
 def xml_last_possession(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last home and away possession reading of each match's own payload."""
-    m = current_matches(spark, tables_dir, ["possession"])
-    return m.select("match_api_id", last_int("possession", "homepos").alias("homepos"),
-                    last_int("possession", "awaypos").alias("awaypos"))
+    readings = load_tables(spark, tables_dir).matches.select(
+        "id", "match_api_id", last_int("possession", "homepos").alias("homepos"),
+        last_int("possession", "awaypos").alias("awaypos"))
+    return M.latest_match_rows(readings).drop("id")
 
 
 def season_phase_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,8 +186,7 @@ def previous_match_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_match_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-row duplicates of the raw match table collapsed, with their copy counts."""
-    rows = M.distinct_rows_with_copies(load_tables(spark, tables_dir).matches)
-    return rows.select("id", "match_api_id", "copies")
+    return M.distinct_rows_with_copies(load_tables(spark, tables_dir).matches, ["id", "match_api_id"])
 
 
 def conflicting_match_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from matchday.plans.feature_jobs import materialized_features
 from matchday.operators.stationarity import adf_test
 from matchday.plans.features import CATEGORICAL, FEATURE_COLUMNS, PREDICTORS
 from matchday.session import ensure_checkpoint_dir, materialize
+from matchday.sources.bundle import read_prediction_log
 from matchday.sources.staging import new_run_folder
 from matchday.sources.tables import load_tables
 
@@ -186,8 +187,8 @@ def backtest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The publication decision: mean backtest F1 against the threshold."""
-    return MT.gate(_backtest_run(spark, tables_dir)[2])
+    """The publication decision: mean backtest F1 against the threshold; a model that passes is saved."""
+    return _training(spark, tables_dir).gate
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,6 +198,19 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.split_counts(f"{folder}/final_model", spark, design.names)
 
 
+def score_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every match's likelier label under the model a training run publishes; no rows if it publishes none."""
+    features = _features(spark, tables_dir)
+    return TR.score_published(features, TR.train_and_publish(features).bundle)
+
+
+def prediction_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prediction log after one scored batch; no rows if no model is published."""
+    features, log = _features(spark, tables_dir), _run_folder(spark, "prediction_log")
+    TR.score_published(features, TR.train_and_publish(features).bundle, log_path=log)
+    return read_prediction_log(spark, log)
+
+
 # Columns the stationarity test leaves out: keys, calendar and categorical columns.
 NOT_TESTED = ("match_api_id", "season", "stage", "date", "result_match", "seasonal_context", "day_of_week",
               "is_weekend")

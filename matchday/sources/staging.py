@@ -1,6 +1,6 @@
-"""Staged match details: headed CSV folders written by extraction and read back by later steps.
+"""Staged match details: a Parquet table that each extraction replaces, and headed CSV folders for export.
 
-A staged folder may hold several headed files whose column order differs
+An exported folder may hold several headed files whose column order differs
 (for example after files from several writers were gathered in one place).
 Spark's CSV reader aligns columns by position, so the reader first finds
 each file's header in one distributed pass, then reads every group of files
@@ -10,6 +10,7 @@ by name under the fixed match details schema.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -48,6 +49,26 @@ def new_run_folder(parent: str, name: str) -> str:
     return f"{parent.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def replace_table(df: DataFrame, table: str) -> DataFrame:
+    """Write ``df`` as the current version of the table folder ``table``; returns it as written.
+
+    Every version is a folder of its own and becomes current once it is complete, so readers
+    of an earlier version aren't disturbed. Old versions stay until the folder's owner removes them.
+    """
+    path = f"{table}/version-{time.time_ns():020d}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_table(spark: SparkSession, table: str) -> DataFrame:
+    """The current version of a table written by :func:`replace_table`."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{table}/version-*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
+    if not found:
+        raise FileNotFoundError(f"{table} holds no complete version")
+    return spark.read.parquet(max(f.getPath().getParent().toString() for f in found))
+
+
 def write_match_details(df: DataFrame, path: str, order: Sequence[str] = ("date", "match_api_id")) -> str:
     """Write match details as headed CSV in date order; the folder must not exist yet.
 
@@ -101,4 +122,5 @@ def read_match_details(spark: SparkSession, path: str,
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
-    return out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return out.select(*[(F.col(f.name) if f.name in out.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                        for f in schema.fields])

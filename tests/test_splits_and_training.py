@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pandas as pd
@@ -97,8 +98,7 @@ def test_training_run_writes_every_output(spark, tables_dir):
 
 def test_prediction_log_only_appends(spark, tables_dir):
     features = materialized_features(spark, tables_dir)
-    bundle = TR.publish_final_model(features, tempfile.mkdtemp(prefix="bundle-") + "/b",
-                                    settings=BoostSettings(max_rounds=3, patience=2))
+    bundle = TR.train_and_publish(features, settings=BoostSettings(max_rounds=3, patience=2), threshold=0.0).bundle
     log = tempfile.mkdtemp(prefix="log-") + "/log"
     TR.score_matches(features, bundle, log_path=log)
     TR.score_matches(features, bundle, log_path=log)
@@ -110,6 +110,36 @@ def test_prediction_log_only_appends(spark, tables_dir):
     assert rows.uuid.str.fullmatch(r"[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}").all()
 
 
+def test_closed_gate_publishes_and_scores_nothing(spark, tables_dir):
+    features = materialized_features(spark, tables_dir)
+    folder = tempfile.mkdtemp(prefix="bundle-")
+    run = TR.train_and_publish(features, settings=BoostSettings(max_rounds=2, patience=2), threshold=1.01,
+                               bundle_dir=f"{folder}/b")
+    assert not run.gate.first().published and run.bundle is None and os.listdir(folder) == []
+    log = tempfile.mkdtemp(prefix="log-") + "/log"
+    assert TR.score_published(features, run.bundle, log).count() == 0
+    assert {"uuid", "captured_at", "prediction"} <= set(spark.read.parquet(log).columns)
+
+
+def test_fit_does_not_depend_on_row_order_or_partitions(spark):
+    from pyspark.ml.functions import array_to_vector
+
+    from matchday.operators import boosting as B
+
+    # Made-up rows: two noisy predictors and a label that depends on both.
+    rows = [(i, float(i % 7), float((i * 13) % 11), int((i % 7) + ((i * 13) % 11) > 8 or i % 5 == 0), 1.0)
+            for i in range(200)]
+    df = spark.createDataFrame(rows, "match_api_id long, a double, b double, label int, weight double").select(
+        "match_api_id", "label", "weight", array_to_vector(F.array("a", "b")).alias("features"))
+    settings = BoostSettings(max_rounds=5, depth=3)
+    results = []
+    for stored in (df.coalesce(1), df.orderBy(F.desc("match_api_id")), df.repartition(7, "features")):
+        model, rounds = B.fit_all_rounds(stored, df.limit(50), settings)
+        scored = B.first_rounds_probability(model, 5, df)
+        results.append({r["match_api_id"]: r["p_home_win"] for r in scored.collect()})
+    assert results[0] == results[1] == results[2]
+
+
 def test_first_rounds_score_like_a_shorter_fit(spark):
     from pyspark.ml.functions import array_to_vector, vector_to_array
 
@@ -140,6 +170,9 @@ def test_feature_vector_agrees_with_long_preprocessing(spark, request, which):
     filled = MJ.median_impute(spark, folder).toPandas()
     hot = MJ.one_hot(spark, folder).toPandas()
     numeric = {(r.split_id, r.match_api_id, r.feature): r.value for r in filled.itertuples(index=False)}
+    # The weekend flag is never masked or missing, so the vector holds it as it is.
+    weekend = {r.match_api_id: float(r.is_weekend)
+               for r in materialized_features(spark, folder).select("match_api_id", "is_weekend").collect()}
     indicator = {(r.split_id, r.match_api_id, f"{r.feature}_{r.category}"): r.indicator
                  for r in hot.itertuples(index=False)}
     hot_names = {f"{r.feature}_{r.category}" for r in hot.itertuples(index=False)}
@@ -149,6 +182,8 @@ def test_feature_vector_agrees_with_long_preprocessing(spark, request, which):
             key = (rec.split_id, rec.match_api_id, name)
             if name in hot_names:
                 assert x == float(indicator.get(key, 0)), key
+            elif name == "is_weekend":
+                assert x == weekend[rec.match_api_id], key
             elif key in numeric:
                 assert x == pytest.approx(numeric[key], rel=1e-12, abs=1e-12), key
             else:
