@@ -12,8 +12,10 @@ Two steps keep the lists short without losing a candidate:
   quote brings nothing together unless it makes up more than half of a document.
 * Skip: in each list, members are first compared with a few pivots only, those that have most in
   common with others: of a text and its many altered copies, that is the text itself. Lists whose
-  members have ended up in one component are then skipped. Pairs of members that are still apart
-  are compared in full, so nothing depends on the choice of pivots.
+  members have ended up in one component are then skipped. Members that are still apart all meet once
+  more, so nothing depends on the choice of pivots: each is split into what it has in common with
+  a central member and the rest, and two are paired only if these parts leave room for a link. Most
+  pairs would have to share shingles of the rest, and are found by those.
 
 What two documents can have in common is at most what each of them shares with any other. Members
 whose own shingles rule a link out in this way are never paired.
@@ -158,10 +160,21 @@ def _shared_shingles(sets: DataFrame, bits: int) -> DataFrame:
         order = np.argsort(keys)
         same = np.append(keys[order][1:] == keys[order][:-1], False)
         nodes, counts = np.unique(owners[order][same | np.roll(same, 1)], return_counts=True)
-        return pa.table({"node": nodes, "n": counts.astype(np.int64)})
+        # Counts go on in blocks too, dealt by the node they belong to.
+        part = mix(nodes) >> np.uint64(64 - bits)
+        order = np.argsort(part, kind="stable")
+        cuts = np.flatnonzero(np.diff(part[order])) + 1
+        blocks = [(int(part[own[0]]), nodes[own].tobytes(), counts[own].astype(np.int64).tobytes()) for own in np.split(order, cuts) if len(own)]
+        return pa.table([pa.array([block[i] for block in blocks], t) for i, t in enumerate((pa.int32(), pa.binary(), pa.binary()))], ["part", "nodes", "counts"])
+
+    def total(group: pa.Table) -> pa.Table:
+        nodes, counts = (np.concatenate([np.frombuffer(x.as_buffer(), "int64") for x in group[c]]) for c in ("nodes", "counts"))
+        nodes, shared = ha.summed(nodes, counts)
+        return pa.table({"node": nodes, "shared": shared})
 
     blocks = sets.mapInArrow(dealt, "shard int, keys binary, owners binary")
-    return blocks.groupBy("shard").applyInArrow(met, "node long, n long").groupBy("node").agg(F.sum("n").alias("shared"))
+    counts = blocks.groupBy("shard").applyInArrow(met, "part int, nodes binary, counts binary")
+    return counts.groupBy("part").applyInArrow(total, "node long, shared long")
 
 
 def _saved_set(at: dict) -> np.ndarray:
@@ -193,6 +206,43 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return written(pairs.select("a", "b", "x", "y").repartition("a", "b").mapInArrow(_confirmed, "a long, b long"), "confirmed")
 
 
+def _beside_centre(batches):
+    """How many of its shingles each set shares with the central one of its group, and the others."""
+    for b in batches:
+        inside, rest = [], []
+        for at, centre in zip(b["at"].to_pylist(), b["centre_at"].to_pylist()):
+            own = _saved_set(at)
+            others = np.setdiff1d(own, _saved_set(centre), assume_unique=True)
+            inside.append(len(own) - len(others))
+            rest.append(others.view(np.int64))
+        yield pa.RecordBatch.from_arrays([*(b[c] for c in ("centre", "node", "size", "component")), pa.array(inside, pa.int64()), pa.array(rest, pa.list_(pa.int64()))], ["centre", "node", "size", "component", "inside", "rest"])
+
+
+def _pairs_apart(apart: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs (a, b) of different components that meet in a list and that may be linked.
+
+    With a central set C, a and b share at most min(|a & C|, |b & C|) shingles inside C, and
+    outside it those found here by an equi-join on the shingle.
+    """
+    centre = apart.groupBy(F.col("value").alias("list")).agg(F.max_by("node", F.struct("common", "node")).alias("centre"))
+    groups = apart.join(centre, F.col("value") == F.col("list")).select("centre", "node", "size", "component").distinct()
+    groups = groups.join(sets.select("node", "at"), "node").join(sets.select(F.col("node").alias("centre"), F.col("at").alias("centre_at")), "centre")
+    members = written(groups.select("centre", "node", "size", "component", "at", "centre_at").mapInArrow(_beside_centre, "centre long, node long, size long, component long, inside long, rest array<long>"), "members")
+    a, b = (members.select("centre", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "component", "inside", "rest")]) for side in "ab")
+    different = (F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b"))
+
+    def linkable(outside):
+        common = F.least("inside_a", "inside_b") + outside
+        return 100 * common >= LEAST_SHARED * (F.col("size_a") + F.col("size_b") - common)
+
+    a_rest, b_rest = (side.withColumn("shingle", F.explode(f"rest_{name}")).drop(f"rest_{name}") for side, name in ((a, "a"), (b, "b")))
+    kept = ["centre", *[f"{c}_{side}" for side in "ab" for c in ("node", "size", "inside")]]
+    outside = a_rest.join(b_rest, ["centre", "shingle"]).where(different).groupBy(*kept).agg(F.count("*").alias("outside"))
+    inside = a.drop("rest_a").join(b.drop("rest_b"), "centre").where(different & linkable(F.lit(0)))
+    names = F.col("node_a").alias("a"), F.col("node_b").alias("b")
+    return outside.where(linkable(F.col("outside"))).select(*names).unionByName(inside.select(*names))
+
+
 def _labelled(lists: DataFrame, links: DataFrame) -> DataFrame:
     """The lists that still hold more than one component, with each member's component."""
     parts = components(links).withColumnRenamed("node", "of")
@@ -218,23 +268,20 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     lists = written(lists, "lists")
 
     apart, links = lists.withColumn("component", F.col("node")), None
-    for turn in range(PIVOT_ROUNDS + 1):
+    for turn in range(PIVOT_ROUNDS):
         others = apart.select(F.col("value").alias("list"), F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("shared").alias("other_shared"), F.col("component").alias("other_component"), "common")
         apart = apart.drop("common")
-        if turn < PIVOT_ROUNDS:
-            # An eighth of the lists weighs its members alike, so that a group in many lists gets several pivots.
-            chance = F.pmod(F.xxhash64("other", F.pmod("list", F.lit(8)), F.lit(turn)), F.lit(1000)) / 1000
-            others = others.groupBy("list").agg(F.max_by(F.struct("other", "other_size", "other_shared", "other_component"), F.struct(F.col("common") * (1 - turn * chance / 10), "other")).alias("pivot")).select("list", "pivot.*")
+        # An eighth of the lists weighs its members alike, so that a group in many lists gets several pivots.
+        chance = F.pmod(F.xxhash64("other", F.pmod("list", F.lit(8)), F.lit(turn)), F.lit(1000)) / 1000
+        others = others.groupBy("list").agg(F.max_by(F.struct("other", "other_size", "other_shared", "other_component"), F.struct(F.col("common") * (1 - turn * chance / 10), "other")).alias("pivot")).select("list", "pivot.*")
         met = (F.col("value") == F.col("list")) & (F.col("component") != F.col("other_component"))
         common = F.least("shared", "other_shared")
         met &= 100 * common >= LEAST_SHARED * (F.col("size") + F.col("other_size") - common)
-        if turn == PIVOT_ROUNDS:
-            met &= F.col("node") < F.col("other")
         pairs = apart.join(others, met).select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
         found = _links(pairs, sets)
         links = found if links is None else links.unionByName(found)
-        if turn < PIVOT_ROUNDS:
-            apart = _labelled(lists, links)
+        apart = _labelled(lists, links)
+    links = links.unionByName(_links(_pairs_apart(apart, sets), sets))
 
     parts = components(links).withColumnRenamed("node", "of")
     members = nodes.select("node", "doc_id").join(parts, F.col("node") == F.col("of"), "left").select(F.col("node").alias("of"), "doc_id", F.coalesce("component", "node").alias("component"))

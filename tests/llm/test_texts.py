@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import hashlib
 import os
 import re
@@ -106,3 +108,21 @@ def test_classifier_on_held_out_documents(spark, no_documents):
     assert all(r.kept == (r.doc_id % 3 > 0) for r in site_quality.quality_report(frame, labels).collect())
     assert site_quality.keep_good(frame, labels.limit(0)).count() == 300
     assert site_quality.quality_report(no_documents, labels).count() == 0
+
+
+def test_altered_copies_fall_together_as_in_a_full_comparison(spark):
+    # Made-up copies of one text, some too different from it to be linked with it, only with each other.
+    draw = random.Random(5)
+    base = [f"w{i}" for i in range(120)]
+    texts = [base] + [[draw.choice("xyz") if draw.random() < 0.03 else w for w in base] for _ in range(150)]
+    sets = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    parts = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((parts[a], parts[b]))
+                parts = [low if p == high else p for p in parts]
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_components(documents).collect()}
+    assert found == dict(enumerate(parts))
+    assert 1 < len(set(parts)) < len(parts)
