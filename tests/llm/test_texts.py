@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import random
-
 import hashlib
 import os
+import random
 import re
 from collections import Counter
 
