@@ -237,7 +237,8 @@ def _pairs_apart(apart: DataFrame, sets: DataFrame) -> DataFrame:
 
     a_rest, b_rest = (side.withColumn("shingle", F.explode(f"rest_{name}")).drop(f"rest_{name}") for side, name in ((a, "a"), (b, "b")))
     kept = ["centre", *[f"{c}_{side}" for side in "ab" for c in ("node", "size", "inside")]]
-    outside = a_rest.join(b_rest, ["centre", "shingle"]).where(different).groupBy(*kept).agg(F.count("*").alias("outside"))
+    room = F.least(F.col("size_a") - F.col("inside_a"), F.col("size_b") - F.col("inside_b"))
+    outside = a_rest.join(b_rest, ["centre", "shingle"]).where(different & linkable(room)).groupBy(*kept).agg(F.count("*").alias("outside"))
     inside = a.drop("rest_a").join(b.drop("rest_b"), "centre").where(different & linkable(F.lit(0)))
     names = F.col("node_a").alias("a"), F.col("node_b").alias("b")
     return outside.where(linkable(F.col("outside"))).select(*names).unionByName(inside.select(*names))
