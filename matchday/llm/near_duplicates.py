@@ -218,28 +218,49 @@ def _beside_centre(batches):
         yield pa.RecordBatch.from_arrays([*(b[c] for c in ("centre", "node", "size", "component")), pa.array(inside, pa.int64()), pa.array(rest, pa.list_(pa.int64()))], ["centre", "node", "size", "component", "inside", "rest"])
 
 
+def _shared_parts(members: DataFrame) -> DataFrame:
+    """What each member shares with other components outside its group's centre, in parts.
+
+    Shingles that the same members hold are one part, named by its ``holders``, with their number as
+    its ``weight``. One changed word makes five shingles but one part. ``left`` is the weight of this
+    part and all commoner ones of the member.
+    """
+    shingles = members.select("centre", "node", "size", "component", "inside", F.explode("rest").alias("shingle"))
+    met = shingles.groupBy(F.col("centre").alias("group"), F.col("shingle").alias("of")).agg(
+        F.bit_xor(F.xxhash64("node")).alias("holders"), F.count("*").alias("n_holders"), F.min("component").alias("least"), F.max("component").alias("most"))
+    met = met.where("least <> most").drop("least", "most")
+    parts = shingles.join(met, (F.col("centre") == F.col("group")) & (F.col("shingle") == F.col("of")))
+    parts = parts.groupBy("centre", "node", "size", "component", "inside", "holders", "n_holders").agg(F.count("*").alias("weight"))
+    commonest = Window.partitionBy("centre", "node").orderBy(F.desc("n_holders"), "holders").rowsBetween(Window.unboundedPreceding, 0)
+    return written(parts.withColumn("left", F.sum("weight").over(commonest)).drop("n_holders"), "parts")
+
+
 def _pairs_apart(apart: DataFrame, sets: DataFrame) -> DataFrame:
     """All pairs (a, b) of different components that meet in a list and that may be linked.
 
-    With a central set C, a and b share at most min(|a & C|, |b & C|) shingles inside C, and
-    outside it those found here by an equi-join on the shingle.
+    With a central set C, a and b share at most min(|a & C|, |b & C|) shingles inside C, and outside
+    it the parts that both hold. These are joined from the rarest on, and only while what is left of
+    both members is enough for a link; the rest counts as shared.
     """
     centre = apart.groupBy(F.col("value").alias("list")).agg(F.max_by("node", F.struct("common", "node")).alias("centre"))
     groups = apart.join(centre, F.col("value") == F.col("list")).select("centre", "node", "size", "component").distinct()
     groups = groups.join(sets.select("node", "at"), "node").join(sets.select(F.col("node").alias("centre"), F.col("at").alias("centre_at")), "centre")
     members = written(groups.select("centre", "node", "size", "component", "at", "centre_at").mapInArrow(_beside_centre, "centre long, node long, size long, component long, inside long, rest array<long>"), "members")
-    a, b = (members.select("centre", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "component", "inside", "rest")]) for side in "ab")
     different = (F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b"))
 
+    def sides(rows: DataFrame, *on: str):
+        return (rows.select(*on, *[F.col(c).alias(f"{c}_{side}") for c in rows.columns if c not in on]) for side in "ab")
+
     def linkable(outside):
         common = F.least("inside_a", "inside_b") + outside
         return 100 * common >= LEAST_SHARED * (F.col("size_a") + F.col("size_b") - common)
 
-    a_rest, b_rest = (side.withColumn("shingle", F.explode(f"rest_{name}")).drop(f"rest_{name}") for side, name in ((a, "a"), (b, "b")))
-    kept = ["centre", *[f"{c}_{side}" for side in "ab" for c in ("node", "size", "inside")]]
-    room = F.least(F.col("size_a") - F.col("inside_a"), F.col("size_b") - F.col("inside_b"))
-    outside = a_rest.join(b_rest, ["centre", "shingle"]).where(different & linkable(room)).groupBy(*kept).agg(F.count("*").alias("outside"))
-    inside = a.drop("rest_a").join(b.drop("rest_b"), "centre").where(different & linkable(F.lit(0)))
+    a, b = sides(_shared_parts(members), "centre", "holders", "weight")
+    left = F.least("left_a", "left_b")
+    outside = a.join(b.drop("weight"), ["centre", "holders"]).where(different & linkable(left))
+    outside = outside.groupBy("centre", *[f"{c}_{side}" for side in "ab" for c in ("node", "size", "inside")]).agg((F.sum("weight") + F.min(left - F.col("weight"))).alias("outside"))
+    a, b = sides(members.drop("rest"), "centre")
+    inside = a.join(b, "centre").where(different & linkable(F.lit(0)))
     names = F.col("node_a").alias("a"), F.col("node_b").alias("b")
     return outside.where(linkable(F.col("outside"))).select(*names).unionByName(inside.select(*names))
 
