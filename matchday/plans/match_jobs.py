@@ -22,8 +22,9 @@ from matchday.operators import matches as M
 from matchday.operators import profile as P
 from matchday.operators import series as S
 from matchday.operators.asof import previous_match, probe_points
+from matchday.operators.audit import broken_references
 from matchday.operators.timeline import match_team_rows, with_series_key
-from matchday.sources.tables import SIDES, load_tables
+from matchday.sources.tables import SIDES, SLOT_COLUMNS, load_tables
 
 TIMELINE_COLUMNS = ("match_api_id", "is_home", "team", "season", "stage", "date",
                     "team_goal", "opponent_goal")
@@ -210,8 +211,13 @@ def team_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lineup_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long lineup with every slot checked against the player table."""
-    from matchday.sources.tables import SLOT_COLUMNS
-
     m = current_matches(spark, tables_dir, list(SLOT_COLUMNS))
     out = M.lineup_lookup(m, load_tables(spark, tables_dir).players)
     return out.select("match_api_id", "side", "slot", "player_api_id")
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unknown leagues, teams and players, and players without ratings, that current matches mention."""
+    t = load_tables(spark, tables_dir)
+    m = current_matches(spark, tables_dir, ["league_id", "home_team_api_id", "away_team_api_id", *SLOT_COLUMNS])
+    return broken_references(m, t.leagues, t.teams, t.players, t.player_attributes)

@@ -271,3 +271,33 @@ best AS (
 SELECT d.match_api_id, d.side, d.slot, coalesce(d.player_api_id, b.candidate) AS player_api_id
 FROM dated d LEFT JOIN best b USING (match_api_id, side, slot)
 """
+
+SOURCE_AUDIT_SQL = """
+WITH cur AS (
+  SELECT * FROM matches QUALIFY row_number() OVER (PARTITION BY match_api_id ORDER BY id DESC) = 1
+),
+slots AS (
+  SELECT match_api_id, unnest([
+    home_player_1, home_player_2, home_player_3, home_player_4, home_player_5, home_player_6, home_player_7, home_player_8, home_player_9, home_player_10, home_player_11,
+    away_player_1, away_player_2, away_player_3, away_player_4, away_player_5, away_player_6, away_player_7, away_player_8, away_player_9, away_player_10, away_player_11]) AS id
+  FROM cur
+),
+sides AS (
+  SELECT match_api_id, unnest([home_team_api_id, away_team_api_id]) AS id FROM cur
+),
+findings AS (
+  SELECT 'unknown_league' AS finding, league_id AS id, match_api_id FROM cur
+  WHERE league_id NOT IN (SELECT id FROM leagues WHERE id IS NOT NULL)
+  UNION ALL
+  SELECT 'unknown_team', id, match_api_id FROM sides
+  WHERE id NOT IN (SELECT team_api_id FROM teams WHERE team_api_id IS NOT NULL)
+  UNION ALL
+  SELECT 'unknown_player', id, match_api_id FROM slots
+  WHERE id NOT IN (SELECT player_api_id FROM players WHERE player_api_id IS NOT NULL)
+  UNION ALL
+  SELECT 'unrated_player', id, match_api_id FROM slots
+  WHERE id IN (SELECT player_api_id FROM players)
+    AND id NOT IN (SELECT player_api_id FROM player_attributes WHERE player_api_id IS NOT NULL)
+)
+SELECT finding, id, count(DISTINCT match_api_id) AS matches FROM findings WHERE id IS NOT NULL GROUP BY ALL
+"""

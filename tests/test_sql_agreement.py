@@ -40,6 +40,7 @@ CASES = [
     (J.league_matches, Q.LEAGUE_MATCHES_SQL),
     (J.team_lookup, Q.TEAM_LOOKUP_SQL),
     (J.lineup_lookup, Q.LINEUP_LOOKUP_SQL),
+    (J.source_audit, Q.SOURCE_AUDIT_SQL),
     (model_jobs.label_binarize, Q.LABEL_BINARIZE_SQL),
     (feature_jobs.lineup_fill, Q.LINEUP_FILL_SQL),
     (feature_jobs.player_rating_ewm, LQ.PLAYER_RATING_EWM_SQL),
