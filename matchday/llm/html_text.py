@@ -4,12 +4,17 @@ Pages of a site share menus, banners and boxes. Every element of a page gets a h
 subtree; Spark counts in how many different pages of the host each hash occurs, and subtrees that
 recur across many pages are deleted. What names itself a menu, advert or form goes in any case.
 
+Where an article has copies, all of its parts recur, but on fewer pages than the site's template.
+So no page loses a large part of its text: only what is on more pages goes then.
+
 A paragraph or heading inside the article stays even if it recurs, as authors do quote themselves.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Callable
 from html.parser import HTMLParser
 
 import numpy as np
@@ -21,8 +26,10 @@ from pyspark.sql import functions as F
 from matchday.llm import hash_arrays as ha
 from matchday.llm.storage import save_array, scratch_folder
 
-#: A subtree that this many different pages of a host share is part of the site's template.
-LEAST_PAGES = 10
+#: A subtree is part of the site's template if this many different pages of the host have it, and this share of them.
+LEAST_PAGES, LEAST_SHARE = 10, 0.01
+#: The template holds at most this share of an article's text.
+MOST_TEMPLATE = 1 / 3
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 NO_TEXT = frozenset("audio button canvas datalist dialog embed footer form head iframe input map menu meter nav noscript object progress script select style svg template textarea title video aside".split())
@@ -41,12 +48,12 @@ SIBLINGS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
 
 
 class Element:
-    __slots__ = ("tag", "names", "hidden", "children", "parts", "hash", "in_article", "holds_article")
+    __slots__ = ("tag", "names", "hidden", "children", "parts", "hash", "size", "in_article", "holds_article")
 
     def __init__(self, tag: str, names: str = "", hidden: bool = False, in_article: bool = False):
         self.tag, self.names, self.hidden, self.in_article = tag, names, hidden, in_article
         self.children: list[Element | str] = []
-        self.parts, self.hash, self.holds_article = [tag, names], 0, False
+        self.parts, self.hash, self.size, self.holds_article = [tag, names], 0, 0, False
 
 
 class PageTree(HTMLParser):
@@ -103,6 +110,7 @@ class PageTree(HTMLParser):
         self.open[-1].children.append(data)
         if text := " ".join(data.split()):
             self.open[-1].parts.append(text)
+            self.open[-1].size += len(text)
 
 
 def _is_noise(e: Element) -> bool:
@@ -117,10 +125,31 @@ def _can_be_template(e: Element) -> bool:
     return not e.holds_article and e.tag not in ("html", "body", "article", "main") and (not e.in_article or e.tag in BOXES)
 
 
-def main_text(page: PageTree, is_template) -> str:
+def _template_pages(roots: list[Element], pages_with: Callable[[Element], int]) -> float:
+    """On how many pages a subtree must be to count as template here, so that most of the text stays.
+
+    Links outside an article are mostly menus and don't count as text.
+    """
+    sizes, stack = Counter(), [(e, 0) for e in roots]
+    while stack:
+        e, pages = stack.pop()
+        if _can_be_template(e):
+            pages = max(pages, pages_with(e))
+        sizes[pages] += e.size
+        stack.extend((x, pages) for x in e.children if isinstance(x, Element) and (x.holds_article or not _is_noise(x)) and (x.tag != "a" or x.in_article))
+    least, gone, most = float("inf"), 0, MOST_TEMPLATE * sizes.total()
+    for pages in sorted(sizes.keys() - {0}, reverse=True):
+        gone += sizes[pages]
+        if gone > most:
+            break
+        least = pages
+    return least
+
+
+def main_text(page: PageTree, pages_with: Callable[[Element], int]) -> str:
     """The blocks of the page's article, or of the whole page if it names none.
 
-    ``is_template``: whether an element is part of the site's template.
+    ``pages_with``: how many pages of the site have an element, or 0 if too few for a template.
     """
     blocks, run, found = [], [], []
     roots = [page.root]
@@ -142,6 +171,7 @@ def main_text(page: PageTree, is_template) -> str:
             blocks.append(text)
         run.clear()
 
+    least = _template_pages(roots, pages_with)
     stack = [*reversed(roots)]
     while stack:
         x = stack.pop()
@@ -151,7 +181,7 @@ def main_text(page: PageTree, is_template) -> str:
             run.append(x)
         elif x.tag == "br":
             run.append(" ")
-        elif not (_is_noise(x) and not x.holds_article or _can_be_template(x) and is_template(x)):
+        elif not (_is_noise(x) and not x.holds_article or _can_be_template(x) and pages_with(x) >= least):
             if x.tag not in INLINE:
                 end_block()
                 stack.append(None)
@@ -163,8 +193,9 @@ def main_text(page: PageTree, is_template) -> str:
 
 
 def _site_keys(host: str, elements: list[Element]) -> np.ndarray:
+    """A key for the host itself, which all of its pages have, and one for each element."""
     seed = xxhash.xxh3_64_intdigest(host)
-    return np.array([e.hash for e in elements], np.uint64) ^ np.uint64(seed)
+    return np.array([0, *(e.hash for e in elements)], np.uint64) ^ np.uint64(seed)
 
 
 def extract_text(pages: DataFrame, least_pages: int = LEAST_PAGES, keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
@@ -188,11 +219,14 @@ def extract_text(pages: DataFrame, least_pages: int = LEAST_PAGES, keep: tuple[s
 
     def save(group: pa.Table) -> pa.Table:
         shard = group["shard"][0].as_py()
-        save_array(folder, f"template-{shard}", np.sort(group["key"].to_numpy().view(np.uint64)))
+        keys = group["key"].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        save_array(folder, f"template-{shard}", keys[order])
+        save_array(folder, f"pages-{shard}", group["count"].to_numpy()[order])
         return pa.table({"shard": pa.array([shard], pa.int32()), "size": [group.num_rows]})
 
     counts = rows.select("__host", "__html").mapInArrow(subtrees, "key long, page long").distinct().groupBy("key").count()
-    shared = counts.where(F.col("count") >= least_pages).select("key", F.shiftrightunsigned("key", 64 - bits).cast("int").alias("shard"))
+    shared = counts.where(F.col("count") >= least_pages).select("key", "count", F.shiftrightunsigned("key", 64 - bits).cast("int").alias("shard"))
     found = {r.shard: r.size for r in shared.groupBy("shard").applyInArrow(save, "shard int, size long").collect()}
     sizes = tuple(found.get(s, 0) for s in range(1 << bits))
 
@@ -201,10 +235,12 @@ def extract_text(pages: DataFrame, least_pages: int = LEAST_PAGES, keep: tuple[s
             out = []
             for host, html in zip(b.column(len(keep)).to_pylist(), b.column(len(keep) + 1).to_pylist()):
                 tree = PageTree(html)
-                keys = _site_keys(host, tree.elements)
-                order = np.argsort(keys)
-                shared = {id(tree.elements[i]) for i in order[ha.rows_of_keys(folder, "template", sizes, keys[order]) >= 0]}
-                out.append(main_text(tree, lambda e: id(e) in shared))
+                elements = [e for e in tree.elements if _can_be_template(e)]
+                keys = _site_keys(host, elements)
+                order, pages = np.argsort(keys), np.zeros(len(keys), np.int64)
+                pages[order] = ha.values_at(folder, "pages", "int64", sizes, ha.rows_of_keys(folder, "template", sizes, keys[order]))
+                shared = {id(elements[i]): int(pages[i + 1]) for i in np.flatnonzero(pages[1:] >= max(least_pages, LEAST_SHARE * pages[0]))}
+                out.append(main_text(tree, lambda e: shared.get(id(e), 0)))
             yield pa.RecordBatch.from_arrays([*b.columns[:-2], pa.array(out, pa.string())], [*keep, "text"])
 
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-2])

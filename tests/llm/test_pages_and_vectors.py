@@ -23,6 +23,28 @@ def test_site_templates_go_and_quoted_paragraphs_stay(spark):
     assert found[60].text == found[61].text == "" and len(found) == len(rows)
 
 
+def _texts(spark, pages):
+    rows = [(i, f"http://a.example/{i}", html) for i, html in enumerate(pages)]
+    return {r.page_id: r.text for r in html_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+
+def test_copied_articles_keep_their_text(spark):
+    # Made-up pages: 12 copies of one article under different titles, and 20 other articles with the same box.
+    box, parts = "<div>Follow us</div>", "".join(f"<section><h2>Part {i}</h2><p>Text of part {i}.</p></section>" for i in range(4))
+    copies = [f"<article><h1>Title {i}</h1><div class=body>{parts}{box}</div></article>" for i in range(12)]
+    in_parts = [f"<article><h1>Name {i}</h1>{parts}{box}</article>" for i in range(12)]
+    found = _texts(spark, copies + in_parts + [f"<article><p>Quite another article, number {i}.</p>{box}</article>" for i in range(20)])
+    body = "\n\n".join(f"Part {i}\n\nText of part {i}." for i in range(4))
+    assert found[3] == f"Title 3\n\n{body}" and found[15] == f"Name 3\n\n{body}"
+    assert found[30] == "Quite another article, number 6."
+
+
+def test_templates_are_on_a_share_of_a_large_site(spark):
+    # Made-up pages: 12 of 1,500 have the same short section.
+    pages = [f"<article><p>The long text of article number {i}.</p>{'<section>In short</section>' * (i < 12)}</article>" for i in range(1500)]
+    assert _texts(spark, pages)[5].endswith("5.\n\nIn short")
+
+
 def test_archives_hold_equal_payloads_once(spark):
     rows = [(5, "http://a/ b\n", "same"), (2, None, "same"), (9, "u", None), (3, "u", ""), (7, "u", "ü" * 100_000)]
     frame = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2)
