@@ -7,7 +7,8 @@ recur across many pages are deleted. What names itself a menu, advert or form go
 Where an article has copies, all of its parts recur, but on fewer pages than the site's template.
 So no page loses a large part of its text: only what is on more pages goes then.
 
-A paragraph or heading inside the article stays even if it recurs, as authors do quote themselves.
+Only boxes count as template. Paragraphs, headings, cells, list items and words in bold or in links
+stay unless their box goes, as they recur by chance, and authors do quote themselves.
 """
 
 from __future__ import annotations
@@ -39,8 +40,10 @@ NO_TEXT_NAMES = frozenset("""
     consent cookie cookies disqus footer form gdpr login masthead menu modal nav navbar navigation newsletter notice notices paywall popup
     promo promoted promotion related replies reply search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget
 """.split())
-#: Inside an article, only these go when they recur.
+#: Only these go when they recur.
 BOXES = frozenset("div section ul ol dl table figure header details".split())
+#: A box in one of these that holds a single block is just the text of the cell or item.
+ITEMS = frozenset("td th li dt dd".split())
 CLOSES_P = frozenset("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 #: An opening tag ends an open one of these, up to the element that holds them.
 SIBLINGS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}),
@@ -48,10 +51,10 @@ SIBLINGS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
 
 
 class Element:
-    __slots__ = ("tag", "names", "hidden", "children", "parts", "hash", "size", "in_article", "holds_article")
+    __slots__ = ("tag", "names", "hidden", "children", "parts", "hash", "size", "in_article", "in_item", "holds_article")
 
-    def __init__(self, tag: str, names: str = "", hidden: bool = False, in_article: bool = False):
-        self.tag, self.names, self.hidden, self.in_article = tag, names, hidden, in_article
+    def __init__(self, tag: str, names: str = "", hidden: bool = False, in_article: bool = False, in_item: bool = False):
+        self.tag, self.names, self.hidden, self.in_article, self.in_item = tag, names, hidden, in_article, in_item
         self.children: list[Element | str] = []
         self.parts, self.hash, self.size, self.holds_article = [tag, names], 0, 0, False
 
@@ -92,7 +95,7 @@ class PageTree(HTMLParser):
         given = dict(attrs)
         parent = self.open[-1]
         names = " ".join(given.get(k) or "" for k in ("class", "id", "role")).strip().lower() if given else ""
-        element = Element(tag, names, "hidden" in given, parent.in_article or parent.tag in ("article", "main"))
+        element = Element(tag, names, "hidden" in given, parent.in_article or parent.tag in ("article", "main"), parent.in_item or parent.tag in ITEMS)
         if tag in ("article", "main"):
             for above in self.open:
                 above.holds_article = True
@@ -121,8 +124,16 @@ def _is_noise(e: Element) -> bool:
     return bool(e.names) and e.tag not in ("html", "body", "main") and not NO_TEXT_NAMES.isdisjoint(re.split(r"[\s_-]+", e.names))
 
 
+def _is_one_block(e: Element) -> bool:
+    while blocks := [x for x in e.children if isinstance(x, Element) and x.tag not in INLINE]:
+        if len(blocks) > 1:
+            return False
+        e = blocks[0]
+    return True
+
+
 def _can_be_template(e: Element) -> bool:
-    return not e.holds_article and e.tag not in ("html", "body", "article", "main") and (not e.in_article or e.tag in BOXES)
+    return e.tag in BOXES and not e.holds_article and not (e.in_item and _is_one_block(e))
 
 
 def _template_pages(roots: list[Element], pages_with: Callable[[Element], int]) -> float:

@@ -45,6 +45,13 @@ def test_templates_are_on_a_share_of_a_large_site(spark):
     assert _texts(spark, pages)[5].endswith("5.\n\nIn short")
 
 
+def test_words_and_cells_that_recur_by_chance_stay(spark):
+    # Made-up pages without an article element, under the same menu.
+    page = """<body><div><a href="/">Home</a> <a href="/all">All</a></div><h2>Introduction</h2><p><b>Note</b> number {0}, see <a href="/x">here</a>.</p>
+<table><tr><td>1</td><td><div>Yes</div></td><td>Row {0}</td></tr></table><ul><li>Yes</li><li>Item {0}</li></ul></body>"""
+    assert _texts(spark, [page.format(i) for i in range(12)])[7] == "Introduction\n\nNote number 7, see here.\n\n1\n\nYes\n\nRow 7\n\nYes\n\nItem 7"
+
+
 def test_archives_hold_equal_payloads_once(spark):
     rows = [(5, "http://a/ b\n", "same"), (2, None, "same"), (9, "u", None), (3, "u", ""), (7, "u", "ü" * 100_000)]
     frame = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2)
