@@ -13,7 +13,6 @@ stay unless their box goes, as they recur by chance, and authors do quote themse
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Callable
 from html.parser import HTMLParser
@@ -34,12 +33,17 @@ MOST_TEMPLATE = 1 / 3
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 NO_TEXT = frozenset("audio button canvas datalist dialog embed footer form head iframe input map menu meter nav noscript object progress script select style svg template textarea title video aside".split())
-#: Words in an element's class, id or role that tell it isn't part of the article.
+#: Whole classes, roles and ids that tell an element isn't part of the article.
 NO_TEXT_NAMES = frozenset("""
     ad ads adv advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary contentinfo
     consent cookie cookies disqus footer form gdpr login masthead menu modal nav navbar navigation newsletter notice notices paywall popup
     promo promoted promotion related replies reply search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget
+    ad-banner ad-container ad-slot ad-wrapper comment-form comment-list comment-respond comments-area comments-section cookie-banner cookie-consent cookie-notice
+    main-menu main-nav main-navigation nav-bar nav-links nav-menu newsletter-signup page-footer post-navigation related-articles related-posts search-form
+    share-buttons share-links side-bar site-footer site-nav site-navigation social-icons social-links social-share widget-area
 """.split())
+#: Headings and sections often have an id made from their title.
+TITLED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 #: Only these go when they recur.
 BOXES = frozenset("div section ul ol dl table figure header details".split())
 #: A box in one of these that holds a single block is just the text of the cell or item.
@@ -51,12 +55,12 @@ SIBLINGS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
 
 
 class Element:
-    __slots__ = ("tag", "names", "hidden", "children", "parts", "hash", "size", "in_article", "in_item", "holds_article")
+    __slots__ = ("tag", "hidden", "children", "parts", "hash", "size", "named_noise", "in_article", "in_item", "holds_article")
 
     def __init__(self, tag: str, names: str = "", hidden: bool = False, in_article: bool = False, in_item: bool = False):
-        self.tag, self.names, self.hidden, self.in_article, self.in_item = tag, names, hidden, in_article, in_item
+        self.tag, self.hidden, self.in_article, self.in_item = tag, hidden, in_article, in_item
         self.children: list[Element | str] = []
-        self.parts, self.hash, self.size, self.holds_article = [tag, names], 0, 0, False
+        self.parts, self.hash, self.size, self.named_noise, self.holds_article = [tag, names], 0, 0, False, False
 
 
 class PageTree(HTMLParser):
@@ -96,6 +100,9 @@ class PageTree(HTMLParser):
         parent = self.open[-1]
         names = " ".join(given.get(k) or "" for k in ("class", "id", "role")).strip().lower() if given else ""
         element = Element(tag, names, "hidden" in given, parent.in_article or parent.tag in ("article", "main"), parent.in_item or parent.tag in ITEMS)
+        if names and tag not in ("html", "body", "main", "article"):
+            told = ("class", "role") if element.in_article or tag in TITLED else ("class", "role", "id")
+            element.named_noise = any(not NO_TEXT_NAMES.isdisjoint((given.get(k) or "").lower().split()) for k in told)
         if tag in ("article", "main"):
             for above in self.open:
                 above.holds_article = True
@@ -121,7 +128,7 @@ def _is_noise(e: Element) -> bool:
         return True
     if e.tag == "header":
         return not e.in_article
-    return bool(e.names) and e.tag not in ("html", "body", "main") and not NO_TEXT_NAMES.isdisjoint(re.split(r"[\s_-]+", e.names))
+    return e.named_noise
 
 
 def _is_one_block(e: Element) -> bool:

@@ -52,6 +52,15 @@ def test_words_and_cells_that_recur_by_chance_stay(spark):
     assert _texts(spark, [page.format(i) for i in range(12)])[7] == "Introduction\n\nNote number 7, see here.\n\n1\n\nYes\n\nRow 7\n\nYes\n\nItem 7"
 
 
+def test_names_that_only_contain_a_telling_word_stay(spark):
+    # Made-up pages.
+    article = """<article class="post share-enabled"><h2 id="related-work">Related work</h2><section id="social-history"><p>History</p></section>
+<div id="search"><p>Search trees</p></div><div class="box share-buttons">Share</div><div class="Comments">Nice!</div></article>"""
+    plain = '<body><div id="sidebar">Links</div><h2 id="comments">Comments</h2><p class="form-of-words">Text</p><div role="search">Find</div></body>'
+    assert _texts(spark, [article, plain, '<article class="social">Text</article>']) == {
+        0: "Related work\n\nHistory\n\nSearch trees", 1: "Comments\n\nText", 2: "Text"}
+
+
 def test_archives_hold_equal_payloads_once(spark):
     rows = [(5, "http://a/ b\n", "same"), (2, None, "same"), (9, "u", None), (3, "u", ""), (7, "u", "ü" * 100_000)]
     frame = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2)
