@@ -1,6 +1,7 @@
 """Approximate nearest neighbours by largest inner product, over pruned neighbour graphs.
 
-The vectors are dealt into shards of bounded size. Each shard gets a directed graph: a greedy
+The vectors are dealt into shards of bounded size and similar lengths, as beside a very long vector
+the others could not be told apart. Each shard gets a directed graph: a greedy
 search over the graph so far proposes a new vector's neighbours, and pruning keeps a near one only
 if none kept before is much closer to it, so that the edges point in diverse directions. A query
 runs a beam search over every shard's graph, and the best of all shards are its answer.
@@ -32,6 +33,13 @@ def usable(vector: Column) -> Column:
     return F.coalesce((F.size(vector) > 0) & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def length_band(vector: Column) -> Column:
+    """A number that vectors share whose lengths differ by less than a factor of 4; lengths from 0.5 to 2 are band 0."""
+    most = F.array_max(F.transform(vector, F.abs))
+    squares = F.aggregate(vector, F.lit(0.0), lambda total, x: total + (x / most) * (x / most))
+    return F.round((F.log2(most) + F.log2(squares) / 2) / 2).cast("int")
+
+
 def beam_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
     """For each query, the ``beam`` nearest nodes that a greedy walk finds, nearest first; -1 where there are fewer."""
     n, out = len(queries), np.full((len(queries), beam), -1, np.int32)
@@ -115,9 +123,18 @@ def build_graph(points: np.ndarray) -> np.ndarray:
 
 
 def _one_length(vectors: np.ndarray) -> np.ndarray:
-    """Add a component that gives all vectors one length; the nearest are then those of largest inner product."""
+    """Scale to length 1 at most, and add a component that makes it 1; the nearest are then those of largest inner product."""
+    vectors = vectors / np.abs(vectors).max()
     squares = np.einsum("ij,ij->i", vectors, vectors)
-    return np.column_stack((vectors, np.sqrt(np.maximum(squares.max() - squares, 0)))).astype(np.float32)
+    squares, vectors = squares / squares.max(), vectors / np.sqrt(squares.max())
+    return np.column_stack((vectors, np.sqrt(np.maximum(1 - squares, 0)))).astype(np.float32)
+
+
+def _directions(queries: np.ndarray) -> np.ndarray:
+    """Queries of length 1, with 0 for the component that was added to the vectors."""
+    queries = queries / np.abs(queries).max(1, keepdims=True)
+    queries /= np.linalg.norm(queries, axis=1, keepdims=True)
+    return np.column_stack((queries, np.zeros(len(queries)))).astype(np.float32)
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -131,11 +148,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v")).where(usable(F.col("v")) & F.col("id").isNotNull())
     same = Window.partitionBy("v").orderBy("id")
     rows = rows.distinct().withColumn("n", F.row_number().over(same)).where(F.col("n") <= k + 1)
-    nodes = written(rows.groupBy("v").agg(F.sort_array(F.collect_list("id")).alias("ids")).withColumn("size", F.size("v")), "nodes")
-    counts = {r["size"]: -(-r["count"] // SHARD_SIZE) for r in nodes.groupBy("size").count().collect()}
-    if not counts:
+    nodes = written(rows.groupBy("v").agg(F.sort_array(F.collect_list("id")).alias("ids")).withColumns({"size": F.size("v"), "band": length_band(F.col("v"))}), "nodes")
+    kinds, n_shards = [], 0
+    for kind in nodes.groupBy("size", "band").count().collect():
+        kinds.append((kind["size"], kind["band"], n_shards, -(-kind["count"] // SHARD_SIZE)))
+        n_shards += kinds[-1][-1]
+    if not kinds:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    shards = F.create_map(*(F.lit(x) for pair in counts.items() for x in pair))[F.col("size")]
+    kinds = F.broadcast(spark.createDataFrame(kinds, "size int, band int, first int, shards int"))
 
     def build(group: pa.Table) -> pa.Table:
         size, shard = group["size"][0].as_py(), group["shard"][0].as_py()
@@ -150,7 +170,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str
             save_array(folder, f"{name}-{size}-{shard}", values)
         return pa.table({"size": pa.array([size], pa.int32()), "shard": pa.array([shard], pa.int32()), "nodes": [len(points)]})
 
-    dealt = nodes.withColumn("shard", F.pmod(F.xxhash64("v"), shards).cast("int"))
+    dealt = nodes.join(kinds, ["size", "band"]).select("v", "ids", "size", (F.col("first") + F.pmod(F.xxhash64("v"), "shards")).cast("int").alias("shard"))
     built = written(dealt.groupBy("size", "shard").applyInArrow(build, "size int, shard int, nodes long"), "built")
     parts = built.groupBy(F.col("size").alias("length")).agg(F.collect_list("shard").alias("shards"))
 
@@ -167,7 +187,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str
                 for a in range(0, len(at), _BATCH):
                     yield _answers(folder, f"{pair[0]}-{pair[1]}", query[at[a : a + _BATCH]], wanted[a : a + _BATCH], k)
 
-    spread = asked.repartition(max(1, sum(counts.values())) * 4, "size", "shard", F.pmod(F.xxhash64("query_id"), F.lit(4)))
+    spread = asked.repartition(n_shards * 4, "size", "shard", F.pmod(F.xxhash64("query_id"), F.lit(4)))
     found = spread.mapInArrow(search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return found.select("query_id", F.row_number().over(best).alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -178,7 +198,7 @@ def _answers(folder: str, shard: str, query: np.ndarray, wanted: np.ndarray, k:
     points = mapped_array(folder, f"points-{shard}", "float64").reshape(-1, wanted.shape[1])
     graph = mapped_array(folder, f"edges-{shard}", "int32").reshape(-1, EDGES)
     starts, ids = mapped_array(folder, f"starts-{shard}", "int64"), mapped_array(folder, f"ids-{shard}", "int64")
-    found = beam_search(_one_length(points), graph, np.column_stack((wanted, np.zeros(len(wanted)))).astype(np.float32), max(BEAM, 2 * k))
+    found = beam_search(_one_length(points), graph, _directions(wanted), max(BEAM, 2 * k))
     row, column = np.nonzero(found >= 0)
     node = found[row, column]
     score = np.einsum("ij,ij->i", points[node], wanted[row])

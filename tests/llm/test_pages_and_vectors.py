@@ -92,3 +92,17 @@ def test_search_finds_nearly_all_true_neighbours(spark):
         hits += len(set(ids[order]) & set(own["vec_id"]))
     assert hits / len(found) >= 0.9
     assert neighbour_graph.nearest_to_every_20th(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_very_long_vectors_do_not_hide_the_others(spark):
+    vectors = np.random.default_rng(2).normal(size=(1500, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[[7, 11, 40]] *= [[1e4], [1e20], [1e-20]]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found, hits = neighbour_graph.nearest_to_every_20th(frame).toPandas(), 0
+    assert len(found) == 75 * 20
+    for query, own in found.groupby("query_id"):
+        order = [i for i in np.argsort(-(vectors @ vectors[query]), kind="stable") if i != query][:20]
+        hits += len(set(order) & set(own["vec_id"]))
+        assert {7, 11} & set(order) <= set(own["vec_id"])
+    assert hits / len(found) >= 0.9
