@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchday.llm import byte_bpe, html_text, mixing, near_duplicates, neighbour_graph, ngram_model, quality_rules, site_quality, token_counts, warc
+from matchday.llm import byte_bpe, fingerprints, html_text, mixing, near_duplicates, neighbour_graph, ngram_model, quality_rules, ranked_search, site_quality, spelling, token_counts, warc
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -59,3 +59,18 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest embeddings for every 20th one."""
     return neighbour_graph.nearest_to_every_20th(_table(spark, tables_dir, "embeddings"))
+
+
+def fingerprint_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the group of similar ones it belongs to."""
+    return fingerprints.fingerprint_components(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.best_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every frequent word, its near words and the form it is a variant of."""
+    return spelling.spelling_variants(_table(spark, tables_dir, "documents"))

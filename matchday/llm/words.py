@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 SPACES = " \t\n\x0b\f\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _STEP = 1 << 19
+_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 _IS_SPACE = np.isin(np.arange(256), list(SPACES.encode()))
 _LOWER = np.arange(256) + 32 * np.isin(np.arange(256), list(UPPER.encode()))
 
@@ -74,10 +76,21 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: int, most_bytes: in
             at = end
 
 
-def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_stretches(text: bytes) -> Iterator[list[bytes]]:
+    """The words of a UTF-8 text with A-Z in lower case, in lists of about half a MB of text."""
+    at = 0
+    while at < len(text):
+        space = _SPACE.search(text, at + _STEP)
+        end = space.start() if space else len(text)
+        yield text[at:end].lower().split()
+        at = end
+
+
+def hashed_words(texts: pa.Array, between: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words, A-Z in lower case, and the number of words of each text.
 
-    Works on the bytes of the whole batch at once. Null texts have no words.
+    Works on the bytes of the whole batch at once. Null texts have no words. ``between`` tells for
+    each byte value whether it separates words; white space has to.
     """
     texts = (texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts).cast(pa.large_string()).fill_null("")
     if not len(texts):
@@ -90,7 +103,7 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     hashes, counts = [], np.zeros(len(texts), np.int64)
     for a, b in _chunks(data, offsets[:-1]):
         part = data[a:b]
-        inside = ~_IS_SPACE[part]
+        inside = ~between[part]
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
         first = offsets[np.searchsorted(offsets, a) : np.searchsorted(offsets, b)] - a
