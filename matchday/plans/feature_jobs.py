@@ -15,7 +15,9 @@ from matchday.operators import lineups as L
 from matchday.operators import matches as M
 from matchday.plans import features as FT
 from matchday.plans.extract import extract_matches, match_details
-from matchday.session import materialize
+from matchday.session import ensure_checkpoint_dir, materialize
+from matchday.sources.checked_csv import read_checked_csv, write_csv
+from matchday.sources.staging import new_run_folder
 from matchday.sources.tables import SIDES, SLOT_COLUMNS, load_tables
 
 LINEUP_COLUMNS = ("match_api_id", "side", "slot", "player_api_id")
@@ -97,6 +99,13 @@ def feature_table_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feature_table(spark, tables_dir, point_in_time=True)
 
 
+def feature_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature table written as CSV and read back, with rows that break its schema set aside."""
+    folder = new_run_folder(ensure_checkpoint_dir(spark), "feature_table_csv")
+    path = write_csv(feature_table(spark, tables_dir), f"{folder}/files")
+    return read_checked_csv(spark, path, FT.FEATURE_SCHEMA, "match_api_id", f"{folder}/checked").rows
+
+
 def materialized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feature table checkpointed in the shared folder, for jobs that read it many times."""
     return materialize(feature_table(spark, tables_dir))

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchday.functions.calendar import clip_range, day_name, is_weekend, season_phase
 from matchday.functions.folds import span_to_alpha
@@ -48,6 +49,14 @@ FEATURE_COLUMNS = (
     "seasonal_context", "day_of_week", "is_weekend",
     *[f"{c}_{s}" for c in ("rest_period", "momentum", "streak") for s in SIDES],
 )
+_FEATURE_TYPES = {
+    **{c: T.LongType() for c in ("match_api_id", "points_home", "points_away")},
+    **{c: T.StringType() for c in ("season", "result_match", "seasonal_context", "day_of_week")},
+    **{c: T.IntegerType() for c in ("stage", *LAGGED_COLUMNS, *[f"{c}_{s}" for c in ("rest_period", "streak") for s in SIDES])},
+    "date": T.TimestampNTZType(),
+    "is_weekend": T.BooleanType(),
+}
+FEATURE_SCHEMA = T.StructType([T.StructField(c, _FEATURE_TYPES.get(c, T.DoubleType())) for c in FEATURE_COLUMNS])
 # The lagged match table with what is known of each side's team; season points come later.
 TEAM_FEATURE_COLUMNS = (*KEY_COLUMNS, "home_team", "away_team",
                         *[c for c in FEATURE_COLUMNS if c not in (*KEY_COLUMNS, "points_home", "points_away")])

@@ -23,7 +23,10 @@ from matchday.operators import profile as P
 from matchday.operators import series as S
 from matchday.operators.asof import previous_match, probe_points
 from matchday.operators.audit import broken_references
+from matchday.operators.events import match_events as flat_events
 from matchday.operators.timeline import match_team_rows, with_series_key
+from matchday.session import ensure_checkpoint_dir
+from matchday.sources.staging import new_run_folder
 from matchday.sources.tables import SIDES, SLOT_COLUMNS, load_tables
 
 TIMELINE_COLUMNS = ("match_api_id", "is_home", "team", "season", "stage", "date",
@@ -221,3 +224,9 @@ def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     m = current_matches(spark, tables_dir, ["league_id", "home_team_api_id", "away_team_api_id", *SLOT_COLUMNS])
     return broken_references(m, t.leagues, t.teams, t.players, t.player_attributes)
+
+
+def match_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every goal, shot, foul, card, cross, corner and possession reading of all current matches."""
+    out = new_run_folder(ensure_checkpoint_dir(spark), "match_events")
+    return flat_events(load_tables(spark, tables_dir).matches, out).events
