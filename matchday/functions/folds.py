@@ -1,4 +1,4 @@
-"""Exponentially weighted fold over an ordered array of observations.
+"""Exponentially weighted fold over an ordered series, one value after the other.
 
 The recurrence is the unadjusted one (``adjust=False``): the first value
 starts the mean; a null multiplies the old weight ``o`` by ``1 - alpha`` and
@@ -16,8 +16,8 @@ The mean is ``m``; the bias-corrected deviation is ``sqrt(v / (1 - q))`` when
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import math
+from collections.abc import Iterable
 
 
 def span_to_alpha(span: float) -> float:
@@ -26,46 +26,44 @@ def span_to_alpha(span: float) -> float:
     return 2.0 / (span + 1.0)
 
 
-def _state(m: Column, v: Column, q: Column, o: Column, n: Column) -> Column:
-    return F.struct(m.cast("double").alias("m"), v.cast("double").alias("v"),
-                    q.cast("double").alias("q"), o.cast("double").alias("o"),
-                    n.cast("int").alias("n"))
+class WeightedFold:
+    """The state of one column, carried from row to row and started anew with each series.
 
-
-def ewm_state(observations: Column, field: str, alpha: float, ignore_nulls: bool = False) -> Column:
-    """Fold ``observations`` (an array of structs) on ``field``; returns the final state struct.
-
-    With ``ignore_nulls`` a null leaves the state as it is, so it does not
-    change the weights of later values.
+    With ``ignore_nulls`` a null leaves the state as it is, so it does not change the weights of
+    later values.
     """
-    a = F.lit(float(alpha))
-    keep = F.lit(1.0 - float(alpha))
-    start = _state(F.lit(None), F.lit(0.0), F.lit(1.0), F.lit(1.0), F.lit(0))
-
-    def step(s: Column, e: Column) -> Column:
-        x = e[field].cast("double")
-        r = a / (s["o"] * keep + a)
-        d = x - s["m"]
-        after_null = s if ignore_nulls else _state(s["m"], s["v"], s["q"], s["o"] * keep, s["n"])
-        first = _state(x, F.lit(0.0), F.lit(1.0), F.lit(1.0), F.lit(1))
-        later = _state(s["m"] + r * d,
-                       (F.lit(1.0) - r) * (s["v"] + r * d * d),
-                       (F.lit(1.0) - r) * (F.lit(1.0) - r) * s["q"] + r * r,
-                       F.lit(1.0),
-                       s["n"] + 1)
-        return (F.when(x.isNull() & (s["n"] == 0), s)
-                .when(x.isNull(), after_null)
-                .when(s["n"] == 0, first)
-                .otherwise(later))
-
-    return F.aggregate(observations, start, step)
-
-
-def state_mean(state: Column) -> Column:
-    return F.when(state["n"] > 0, state["m"])
-
 
-def state_std(state: Column) -> Column:
-    q = state["q"]
-    return F.when((state["n"] > 0) & (q < 1.0),
-                  F.sqrt(F.greatest(state["v"], F.lit(0.0)) / (F.lit(1.0) - q)))
+    def __init__(self, alpha: float, ignore_nulls: bool = False) -> None:
+        self.alpha, self.null_factor = alpha, 1.0 if ignore_nulls else 1.0 - alpha
+        self._restart()
+
+    def _restart(self) -> None:
+        self.mean: float | None = None
+        self.variance, self.squares, self.old = 0.0, 1.0, 1.0
+
+    def outputs(self, starts: Iterable[bool], values: Iterable[float | None]) -> tuple[list[float | None], list[float | None]]:
+        """Mean and deviation after each row; ``starts`` marks the first row of a series."""
+        means, deviations = [], []
+        alpha, deviation = self.alpha, self._deviation()
+        for start, x in zip(starts, values):
+            if start:
+                self._restart()
+                deviation = None
+            if x is None:
+                self.old *= self.null_factor
+            elif self.mean is None:
+                self.mean, self.old = x, 1.0
+            else:
+                r = alpha / (self.old * (1.0 - alpha) + alpha)
+                d = x - self.mean
+                self.mean += r * d
+                self.variance = (1.0 - r) * (self.variance + r * d * d)
+                self.squares = (1.0 - r) ** 2 * self.squares + r * r
+                self.old = 1.0
+                deviation = self._deviation()
+            means.append(self.mean)
+            deviations.append(deviation)
+        return means, deviations
+
+    def _deviation(self) -> float | None:
+        return math.sqrt(max(self.variance, 0.0) / (1.0 - self.squares)) if self.squares < 1.0 else None

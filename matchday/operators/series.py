@@ -1,21 +1,23 @@
 """Per-series window operators: lags, running points, streaks, rest, momentum, weighted form.
 
 Every operator takes a long table with one row per entity and event, a key
-column naming the series, and order columns; all of them use built-in window
-functions, so the work is one exchange on the key plus a sort per distinct
+column naming the series, and order columns; all but weighted form use built-in
+window functions, so the work is one exchange on the key plus a sort per distinct
 ordering. Frames that must not see rows sharing the current timestamp use a
 range frame on epoch microseconds ending one microsecond before the row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchday.functions.calendar import epoch_micros, whole_days_between
-from matchday.functions.folds import ewm_state, state_mean, state_std
+from matchday.functions.folds import WeightedFold
 from matchday.operators.timeline import TEAM_KEY, series_key
 
 SEASON_STAGE_ORDER = ("season", "stage", "date", "match_api_id")
@@ -121,10 +123,13 @@ def ewm(df: DataFrame, columns: Mapping[str, str], alpha: float, order: Sequence
     """Running exponentially weighted mean (and deviation) per series, current row included.
 
     ``columns`` maps output mean names to source columns and ``std`` maps
-    output deviation names to source columns. Each row folds its whole
-    history, so nothing depends on how long a series is. Rows without a value
-    repeat the latest value row's outputs.
-    With ``ignore_nulls`` missing values do not decay the weight of older ones.
+    output deviation names to source columns; outputs replace columns of
+    their names. Rows without a value repeat
+    the outputs of the one before. With ``ignore_nulls`` missing values do
+    not decay the weight of older ones.
+
+    Every series is read once, in order, and only a few numbers are carried
+    from row to row, so neither time nor memory depends on how long it is.
     """
     std = dict(std or {})
     sources = sorted(set(columns.values()) | set(std.values()))
@@ -138,20 +143,21 @@ def ewm(df: DataFrame, columns: Mapping[str, str], alpha: float, order: Sequence
     else:
         part = list(key)
         known = F.lit(True)
-    w = Window.partitionBy(*part).orderBy(*order)
-    history = w.rowsBetween(Window.unboundedPreceding, 0)
-    field = {s: f"x{i}" for i, s in enumerate(sources)}
-    obs = F.collect_list(F.struct(*[F.col(s).cast("double").alias(field[s]) for s in sources]))
-    df = df.withColumn("_obs", obs.over(history))
-    # One fold per source column on value rows; both outputs read the same state.
-    df = df.withColumns({f"_st_{field[s]}": F.when(F.col(s).isNotNull(),
-                                                   ewm_state(F.col("_obs"), field[s], alpha, ignore_nulls))
-                         for s in sources})
-    outs: dict[str, Column] = {}
-    for name, src in columns.items():
-        outs[name] = state_mean(F.col(f"_st_{field[src]}"))
-    for name, src in std.items():
-        outs[name] = state_std(F.col(f"_st_{field[src]}"))
-    df = df.withColumns(outs).drop("_obs", *[f"_st_{field[s]}" for s in sources])
-    return df.withColumns({name: F.when(known, F.last(name, ignorenulls=True).over(history))
-                           for name in outs})
+    outputs, n_means = [*columns.items(), *std.items()], len(columns)
+    kept = [c for c in df.columns if c not in columns and c not in std]
+    # The window brings each series together in order; the sort says that this order is relied on.
+    series = df.withColumn("_start", F.row_number().over(Window.partitionBy(*part).orderBy(*order)) == 1)
+    series = series.sortWithinPartitions(*part, *order)
+
+    def folded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folds = {s: WeightedFold(alpha, ignore_nulls) for s in sources}
+        for b in batches:
+            starts = b["_start"].to_pylist()
+            found = {s: folds[s].outputs(starts, b[s].cast(pa.float64()).to_pylist()) for s in sources}
+            values = [found[source][i >= n_means] for i, (_, source) in enumerate(outputs)]
+            arrays = [*[b[c] for c in kept], *[pa.array(v, pa.float64()) for v in values]]
+            yield pa.RecordBatch.from_arrays(arrays, [*kept, *[name for name, _ in outputs]])
+
+    schema = T.StructType([*[df.schema[c] for c in kept], *[T.StructField(name, T.DoubleType()) for name, _ in outputs]])
+    out = series.mapInArrow(folded, schema)
+    return out.withColumns({name: F.when(known, F.col(name)) for name, _ in outputs}) if key is None else out

@@ -114,15 +114,16 @@ def form_rows(lagged: DataFrame, span: float = FORM_SPAN) -> DataFrame:
 def team_side_columns(details: DataFrame, span: float = FORM_SPAN,
                       momentum_window: int = MOMENTUM_WINDOW) -> DataFrame:
     """Every per-team feature, computed on one team-partitioned timeline, back on the match row."""
-    rows = form_rows(lagged_rows(team_series(details)), span)
+    rows = S.season_points(lagged_rows(team_series(details)), out="points_before")
+    rows = S.momentum_slope(rows, points="points_before", window=momentum_window)
+    rows = S.rest_days(rows)
+    rows = S.win_streak(rows)
+    # Weighted form comes last: the planner can't see that its rows still lie by team.
+    rows = form_rows(rows, span)
     rows = rows.withColumn(
         "shot_efficiency_ratio",
         F.col("rolling_stability_goals_shifted")
         / (F.col("rolling_stability_shots_shifted") + F.lit(EFFICIENCY_EPSILON)))
-    rows = S.season_points(rows, out="points_before")
-    rows = S.momentum_slope(rows, points="points_before", window=momentum_window)
-    rows = S.rest_days(rows)
-    rows = S.win_streak(rows)
     per_team = ["points_before", "goals_shifted", "shots_shifted", "possession_shifted",
                 "goals_conversion_rate", *[f"rolling_{k}_{m}" for m in FORM_SERIES for k in ("avg", "stability")],
                 "shot_efficiency_ratio", "rest_period", "momentum", "streak"]
