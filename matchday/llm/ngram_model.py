@@ -27,6 +27,8 @@ from matchday.llm.words import hashed_words, mix, small_batches
 END = np.uint64(1)
 #: Contexts that have no place in the word table.
 START, UNKNOWN = np.uint64(0xFFFFFFFF), np.uint64(0xFFFFFFFE)
+#: Word numbers share a 64-bit key with that of the word before.
+MOST_WORDS = int(UNKNOWN)
 _BLOCK = "shard int, keys binary, counts binary"
 _WORDS_PER_FILE = 1 << 18
 
@@ -101,9 +103,17 @@ def _unmix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(30)) ^ (x >> np.uint64(60))
 
 
+def _counted(keys: np.ndarray, ends: np.ndarray, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of the tokens of all rows, and how often each occurs; a second column holds the rows' copies."""
+    if rows.num_columns == 1:
+        return ha.counted(keys)
+    copies = rows.column(1).to_numpy(zero_copy_only=False).astype(np.uint64)
+    return ha.summed(keys, np.repeat(copies, np.diff(ends, prepend=-1)))
+
+
 def _blocks(counts: Iterator[tuple[np.ndarray, np.ndarray]], bits: int) -> Iterator[pa.RecordBatch]:
     for keys, n in ha.flushed(counts):
-        rows = [(shard, keys[part].tobytes(), n[part].astype(np.uint32).tobytes()) for shard, part in ha.shards_of(keys, bits)]
+        rows = [(shard, keys[part].tobytes(), n[part].astype(np.uint64).tobytes()) for shard, part in ha.shards_of(keys, bits)]
         if rows:
             shard, k, c = zip(*rows)
             yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int32()), pa.array(k, pa.binary()), pa.array(c, pa.binary())], ["shard", "keys", "counts"])
@@ -114,21 +124,22 @@ def _joined(column: pa.ChunkedArray, dtype: str) -> np.ndarray:
 
 
 def _merged(group: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
-    keys, counts = ha.summed(_joined(group["keys"], "uint64"), _joined(group["counts"], "uint32").astype(np.uint64))
+    keys, counts = ha.summed(_joined(group["keys"], "uint64"), _joined(group["counts"], "uint64"))
     return group["shard"][0].as_py(), keys, counts
 
 
-def fit(texts: DataFrame, text: str = "text") -> NgramModel:
-    """Count the words and word pairs of all rows of ``texts``.
+def fit(texts: DataFrame, text: str = "text", copies: str | None = None) -> NgramModel:
+    """Count the words and word pairs of all rows of ``texts``, each as often as the column ``copies`` says, if given.
 
     Null texts count as empty ones, which hold just an end. Repeated rows count each time. Without
-    any row, the model gives every token the same probability. Up to 4 billion distinct words.
+    any row, the model gives every token the same probability. More than ``MOST_WORDS`` distinct
+    words are an error.
     """
-    texts = texts.select(F.col(text).alias("text"))
+    texts = texts.select(F.col(text).alias("text"), *([F.col(copies).cast("long").alias("copies")] if copies else []))
     folder, bits = scratch_folder(texts.sparkSession, "ngrams"), ha.shard_bits(texts)
 
     def count_words(batches):
-        return _blocks((ha.counted(_tokens(b.column(0))[0]) for b in small_batches(batches, 0)), bits)
+        return _blocks((_counted(*_tokens(b.column(0)), b) for b in small_batches(batches, 0)), bits)
 
     def save_words(group: pa.Table) -> pa.Table:
         shard, keys, counts = _merged(group)
@@ -139,13 +150,15 @@ def fit(texts: DataFrame, text: str = "text") -> NgramModel:
     found = texts.mapInArrow(count_words, _BLOCK).groupBy("shard").applyInArrow(save_words, "shard int, size long, total long").collect()
     sizes = {r.shard: r.size for r in found}
     word_sizes = tuple(sizes.get(s, 0) for s in range(1 << bits))
+    if sum(word_sizes) > MOST_WORDS:
+        raise ValueError(f"{sum(word_sizes)} distinct words are more than the {MOST_WORDS} that pairs can name")
 
     def count_pairs(batches):
         def pairs():
             for b in small_batches(batches, 0):
                 tokens, ends = _tokens(b.column(0))
                 if len(ends):
-                    yield ha.counted(_pair_keys(_word_rows(folder, word_sizes, tokens), ends))
+                    yield _counted(_pair_keys(_word_rows(folder, word_sizes, tokens), ends), ends, b)
 
         return _blocks(pairs(), bits)
 
@@ -153,7 +166,7 @@ def fit(texts: DataFrame, text: str = "text") -> NgramModel:
         """Save a shard of pairs; send on what each word adds up to as context and as successor."""
         shard, keys, counts = _merged(group)
         save_array(folder, f"pair-{shard}", keys)
-        save_array(folder, f"pair_count-{shard}", counts.astype(np.uint32))
+        save_array(folder, f"pair_count-{shard}", counts)
         both = _unmix(keys)
         ones = np.ones(len(keys), np.uint64)
         before = ha.summed(both >> np.uint64(32), counts, *((counts == k) * ones for k in (1, 2)), (counts > 2) * ones)
@@ -162,7 +175,7 @@ def fit(texts: DataFrame, text: str = "text") -> NgramModel:
         for kind, (ids, *sums) in enumerate((before, after)):
             part = np.where(ids == START, -1, (ids // np.uint64(_WORDS_PER_FILE)).astype(np.int64))
             for p in np.unique(part):
-                rows.append((int(p), kind, ids[part == p].astype(np.uint32).tobytes(), np.array([s[part == p] for s in sums], np.uint32).tobytes(), None))
+                rows.append((int(p), kind, ids[part == p].astype(np.uint32).tobytes(), np.array([s[part == p] for s in sums], np.uint64).tobytes(), None))
         rows.append((-2, shard, b"", b"", [len(keys), *(int((counts == k).sum()) for k in (1, 2, 3, 4))]))
         return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.int64())))], ["part", "kind", "ids", "sums", "stats"])
 
@@ -175,7 +188,7 @@ def fit(texts: DataFrame, text: str = "text") -> NgramModel:
         sums = [np.zeros((4, size), np.uint64), np.zeros((1, size), np.uint64)]
         for kind, ids, values in zip(group["kind"].to_pylist(), group["ids"], group["sums"]):
             at = np.frombuffer(ids.as_buffer(), np.uint32) % size
-            sums[kind][:, at] += np.frombuffer(values.as_buffer(), np.uint32).reshape(len(sums[kind]), -1)
+            sums[kind][:, at] += np.frombuffer(values.as_buffer(), np.uint64).reshape(len(sums[kind]), -1)
         for name, column in zip(("total", "once", "twice", "more", "before"), (*sums[0], *sums[1])):
             save_array(folder, f"{name}-{part}", column.astype(np.uint64 if name == "total" else np.uint32))
         n = sums[1][0]
@@ -222,7 +235,7 @@ def score_texts(model: NgramModel, texts: pa.Array) -> dict[str, np.ndarray]:
     both = _unmix(pairs)
     context, word = both >> np.uint64(32), both & np.uint64(0xFFFFFFFF)
     pair_rows = ha.rows_of_keys(model.folder, "pair", model.pair_sizes, pairs)
-    n = ha.values_at(model.folder, "pair_count", "uint32", model.pair_sizes, pair_rows)
+    n = ha.values_at(model.folder, "pair_count", "uint64", model.pair_sizes, pair_rows)
     before = _by_word(model, "before", word)
     below = (before - _taken_off(before, model.word_discounts)) / max(1, model.n_pairs) + model.word_rest / (model.n_words + 1)
     total, once, twice, more = (_by_word(model, x, context) for x in ("total", "once", "twice", "more"))

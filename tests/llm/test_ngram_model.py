@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
@@ -19,9 +20,12 @@ def tokens(text: str | None) -> list[str]:
     return [*re.findall(r"[^\x20\x09-\x0D]+", lowered), "</s>"]
 
 
-def plain_model(texts: list[str | None]):
+def plain_model(texts: list[str | None], copies: list[int] | None = None):
     """p(word | word before) as a function, by the textbook formulas."""
-    pairs = Counter(p for t in texts for p in zip(["<s>", *tokens(t)], tokens(t)))
+    pairs = Counter()
+    for t, n in zip(texts, copies or [1] * len(texts)):
+        for pair in zip(["<s>", *tokens(t)], tokens(t)):
+            pairs[pair] += n
     before = Counter(w for _, w in pairs)
     of = lambda counts: ngram_model.discounts(tuple(sum(c == k for c in counts.values()) for k in (1, 2, 3, 4)))
     off = lambda c, d: d[min(c, 3) - 1] if c else 0.0
@@ -56,6 +60,33 @@ def test_scores_equal_a_plain_model(spark):
         assert r.score == pytest.approx(sum(math.log10(p(u, w)) for u, w in zip(["<s>", *words], words)))
 
 
+def test_counts_beyond_32_bits(spark):
+    # Made-up numbers of copies: some pairs occur billions of times, others once.
+    copies = [5_000_000_000 if i % 3 == 0 else 1 for i in range(len(TEXTS))]
+    frame = spark.createDataFrame(list(zip(TEXTS, copies)), "text string, n long").repartition(3)
+    model = ngram_model.fit(frame, copies="n")
+    p, _ = plain_model(TEXTS, copies)
+    assert model.n_tokens == sum(n * len(tokens(t)) for t, n in zip(TEXTS, copies))
+    for r in ngram_model.score(model, spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")).collect():
+        words = tokens(TEXTS[r.doc_id])
+        assert r.score == pytest.approx(sum(math.log10(p(u, w)) for u, w in zip(["<s>", *words], words)))
+
+
+def test_too_many_distinct_words_fail(spark, monkeypatch):
+    monkeypatch.setattr(ngram_model, "MOST_WORDS", 5)
+    with pytest.raises(ValueError, match="distinct words"):
+        ngram_model.fit(spark.createDataFrame([(t,) for t in TEXTS], "text string"))
+
+
+def test_held_out_documents_are_those_of_the_checksum(spark):
+    # Made-up ids; the held-out ones take no part in the counts.
+    frame = spark.createDataFrame([(i, f"word{i} and more") for i in range(40)], "doc_id long, text string")
+    rows = ngram_model.score_corpus(frame).collect()
+    held_out = {i for i in range(40) if zlib.crc32(str(i).encode()) % 5 == 1}
+    assert {r.doc_id for r in rows if r.held_out} == held_out
+    assert {r.train_tokens for r in rows} == {4 * (40 - len(held_out))}
+
+
 def test_probabilities_add_up_to_one():
     p, before = plain_model(TEXTS)
     for u in ("<s>", "a", "x", "unseen"):
