@@ -13,7 +13,7 @@ stay unless their box goes, as they recur by chance, and authors do quote themse
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable
 from html.parser import HTMLParser
 
@@ -31,14 +31,21 @@ LEAST_PAGES, LEAST_SHARE = 10, 0.01
 #: The template holds at most this share of an article's text.
 MOST_TEMPLATE = 1 / 3
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
-NO_TEXT = frozenset("audio button canvas datalist dialog embed footer form head iframe input map menu meter nav noscript object progress script select style svg template textarea title video aside".split())
+INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark math q rp rt ruby s samp script small span strike strong style sub sup svg template time tt u var wbr".split())
+NO_TEXT = frozenset("audio button canvas datalist dialog embed footer head iframe input map menu meter nav noscript object progress script select style svg template textarea title video aside".split())
+#: Text that doesn't tell whether a form or a named element holds the page or is a part beside it.
+NOT_COUNTED = frozenset("a label legend".split())
+#: Whole classes, roles and ids of reader comments, which may be longer than the article and be articles themselves.
+COMMENT_NAMES = frozenset("""
+    comment comments disqus replies reply comment-body comment-content comment-form comment-list comment-respond comment-thread comment-wrapper commentlist
+    comments-area comments-list comments-section comments-wrapper disqus_thread
+""".split())
 #: Whole classes, roles and ids that tell an element isn't part of the article.
 NO_TEXT_NAMES = frozenset("""
-    ad ads adv advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary contentinfo
-    consent cookie cookies disqus footer form gdpr login masthead menu modal nav navbar navigation newsletter notice notices paywall popup
-    promo promoted promotion related replies reply search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget
-    ad-banner ad-container ad-slot ad-wrapper comment-form comment-list comment-respond comments-area comments-section cookie-banner cookie-consent cookie-notice
+    ad ads adv advert adverts advertisement advertising alert banner breadcrumb breadcrumbs complementary contentinfo
+    consent cookie cookies footer form gdpr login masthead menu modal nav navbar navigation newsletter notice notices paywall popup
+    promo promoted promotion related search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget
+    ad-banner ad-container ad-slot ad-wrapper cookie-banner cookie-consent cookie-notice
     main-menu main-nav main-navigation nav-bar nav-links nav-menu newsletter-signup page-footer post-navigation related-articles related-posts search-form
     share-buttons share-links side-bar site-footer site-nav site-navigation social-icons social-links social-share widget-area
 """.split())
@@ -55,12 +62,17 @@ SIBLINGS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
 
 
 class Element:
-    __slots__ = ("tag", "hidden", "children", "parts", "hash", "size", "named_noise", "in_article", "in_item", "holds_article")
+    __slots__ = ("tag", "hidden", "parent", "children", "parts", "hash", "size", "total", "noise", "noise_unless_main", "in_article", "in_item", "in_svg", "article_inside", "holds_article", "one_block")
 
-    def __init__(self, tag: str, names: str = "", hidden: bool = False, in_article: bool = False, in_item: bool = False):
-        self.tag, self.hidden, self.in_article, self.in_item = tag, hidden, in_article, in_item
+    def __init__(self, tag: str, names: str = "", hidden: bool = False, parent: Element | None = None):
+        self.tag, self.hidden, self.parent = tag, hidden, parent
+        self.in_article = parent is not None and (parent.in_article or parent.tag in ("article", "main"))
+        self.in_item = parent is not None and (parent.in_item or parent.tag in ITEMS)
+        self.in_svg = tag in ("svg", "math") or parent is not None and parent.in_svg
         self.children: list[Element | str] = []
-        self.parts, self.hash, self.size, self.named_noise, self.holds_article = [tag, names], 0, 0, False, False
+        self.parts, self.hash, self.size, self.total = [tag, names], 0, 0, 0
+        self.noise = self.noise_unless_main = self.article_inside = self.holds_article = False
+        self.one_block = True
 
 
 class PageTree(HTMLParser):
@@ -70,26 +82,55 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("")
         self.open, self.elements = [self.root], []
+        #: For each tag, how deep its open elements lie.
+        self.depths: dict[str, list[int]] = defaultdict(list)
         self.feed(html)
         self.close()
         self._end(1)
         self.hash = xxhash.xxh3_64_intdigest("\0".join(self.root.parts))
+        self._find_articles()
 
     def _end(self, depth: int) -> None:
         """End all elements from this depth on."""
         while len(self.open) > depth:
             element = self.open.pop()
+            self.depths[element.tag].pop()
             element.hash = xxhash.xxh3_64_intdigest("\0".join(element.parts))
             element.parts = []
-            self.open[-1].parts.append(f"{element.hash:x}")
+            blocks = [x for x in element.children if isinstance(x, Element) and x.tag not in INLINE]
+            element.one_block = not blocks or len(blocks) == 1 and blocks[0].one_block
+            parent = self.open[-1]
+            parent.parts.append(f"{element.hash:x}")
+            parent.article_inside |= element.article_inside or element.tag in ("article", "main") and not element.noise
+            if not (element.noise or element.tag in NOT_COUNTED):
+                parent.total += element.total
             self.elements.append(element)
 
     def _end_open(self, tags, within) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                return self._end(depth)
-            if self.open[depth].tag in within:
-                return None
+        """End the innermost open element of ``tags``, unless it lies outside the innermost one of ``within``."""
+        deepest = max((self.depths[t][-1] for t in tags if self.depths[t]), default=0)
+        if deepest and deepest > max((self.depths[t][-1] for t in within if self.depths[t]), default=0):
+            self._end(deepest)
+
+    def _find_articles(self) -> None:
+        """Settle what is noise from the top down, and mark what holds an article outside of it.
+
+        A form or an element with a telling name can be wrapped round the whole page. So it is none
+        if the article is in it, with more than half of the text, or for a form, nearly all of the text.
+        """
+        stack = [self.root]
+        while stack:
+            e = stack.pop()
+            if e.noise_unless_main:
+                around = e.article_inside and 2 * e.total > self.root.total or e.tag == "form" and e.total and 10 * e.total >= 9 * self.root.total
+                e.noise = not around
+            if e.noise:
+                continue
+            if e.tag in ("article", "main"):
+                above = e.parent
+                while above is not None and not above.holds_article:
+                    above.holds_article, above = True, above.parent
+            stack.extend(x for x in e.children if isinstance(x, Element))
 
     def handle_starttag(self, tag, attrs):
         if tag in CLOSES_P:
@@ -98,20 +139,26 @@ class PageTree(HTMLParser):
             self._end_open(*SIBLINGS[tag])
         given = dict(attrs)
         parent = self.open[-1]
-        names = " ".join(given.get(k) or "" for k in ("class", "id", "role")).strip().lower() if given else ""
-        element = Element(tag, names, "hidden" in given, parent.in_article or parent.tag in ("article", "main"), parent.in_item or parent.tag in ITEMS)
-        if names and tag not in ("html", "body", "main", "article"):
-            told = ("class", "role") if element.in_article or tag in TITLED else ("class", "role", "id")
-            element.named_noise = any(not NO_TEXT_NAMES.isdisjoint((given.get(k) or "").lower().split()) for k in told)
-        if tag in ("article", "main"):
-            for above in self.open:
-                above.holds_article = True
+        told = {k: (given.get(k) or "").lower() for k in ("class", "id", "role")} if given else {}
+        element = Element(tag, " ".join(told.values()).strip(), "hidden" in given, parent)
+        element.noise = element.hidden or tag in NO_TEXT or tag == "header" and not element.in_article
+        if told and tag not in ("html", "body"):
+            if element.in_article or tag in TITLED:
+                del told["id"]
+            names = {name for value in told.values() for name in value.split()}
+            element.noise |= not COMMENT_NAMES.isdisjoint(names)
+            element.noise_unless_main = tag not in ("main", "article") and not NO_TEXT_NAMES.isdisjoint(names)
+        element.noise_unless_main = not element.noise and (element.noise_unless_main or tag == "form")
         parent.children.append(element)
         if tag not in VOID:
+            self.depths[tag].append(len(self.open))
             self.open.append(element)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
+        # Only drawings and formulas have elements that end themselves.
+        if self.open[-1].in_svg and tag not in VOID:
+            self._end(len(self.open) - 1)
 
     def handle_endtag(self, tag):
         self._end_open({tag}, ())
@@ -121,26 +168,11 @@ class PageTree(HTMLParser):
         if text := " ".join(data.split()):
             self.open[-1].parts.append(text)
             self.open[-1].size += len(text)
-
-
-def _is_noise(e: Element) -> bool:
-    if e.hidden or e.tag in NO_TEXT:
-        return True
-    if e.tag == "header":
-        return not e.in_article
-    return e.named_noise
-
-
-def _is_one_block(e: Element) -> bool:
-    while blocks := [x for x in e.children if isinstance(x, Element) and x.tag not in INLINE]:
-        if len(blocks) > 1:
-            return False
-        e = blocks[0]
-    return True
+            self.open[-1].total += len(text)
 
 
 def _can_be_template(e: Element) -> bool:
-    return e.tag in BOXES and not e.holds_article and not (e.in_item and _is_one_block(e))
+    return e.tag in BOXES and not e.holds_article and not (e.in_item and e.one_block)
 
 
 def _template_pages(roots: list[Element], pages_with: Callable[[Element], int]) -> float:
@@ -154,7 +186,7 @@ def _template_pages(roots: list[Element], pages_with: Callable[[Element], int])
         if _can_be_template(e):
             pages = max(pages, pages_with(e))
         sizes[pages] += e.size
-        stack.extend((x, pages) for x in e.children if isinstance(x, Element) and (x.holds_article or not _is_noise(x)) and (x.tag != "a" or x.in_article))
+        stack.extend((x, pages) for x in e.children if isinstance(x, Element) and not x.noise and (x.tag != "a" or x.in_article))
     least, gone, most = float("inf"), 0, MOST_TEMPLATE * sizes.total()
     for pages in sorted(sizes.keys() - {0}, reverse=True):
         gone += sizes[pages]
@@ -176,10 +208,10 @@ def main_text(page: PageTree, pages_with: Callable[[Element], int]) -> str:
             stack = [page.root]
             while stack:
                 e = stack.pop()
-                if e.tag == kind and not _is_noise(e):
+                if e.tag == kind:
                     found.append(e)
-                elif e.holds_article and not (e.tag == kind or e.hidden):
-                    stack.extend(x for x in reversed(e.children) if isinstance(x, Element))
+                elif e.holds_article:
+                    stack.extend(x for x in reversed(e.children) if isinstance(x, Element) and not x.noise)
             if found:
                 roots = found
                 break
@@ -199,7 +231,7 @@ def main_text(page: PageTree, pages_with: Callable[[Element], int]) -> str:
             run.append(x)
         elif x.tag == "br":
             run.append(" ")
-        elif not (_is_noise(x) and not x.holds_article or _can_be_template(x) and pages_with(x) >= least):
+        elif not (x.noise or _can_be_template(x) and pages_with(x) >= least):
             if x.tag not in INLINE:
                 end_block()
                 stack.append(None)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import io
+import random
+import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -61,6 +64,55 @@ def test_names_that_only_contain_a_telling_word_stay(spark):
         0: "Related work\n\nHistory\n\nSearch trees", 1: "Comments\n\nText", 2: "Text"}
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    # Made-up pages: comments, teasers and footers that are articles themselves, also inside the main one.
+    ("<article><p>Text</p><div class=comments-area><article class=comment-body><p>Nice!</p></article></div></article>", "Text"),
+    ("<article><p>Text</p></article><ol class=comment-list><li><article class=comment-body>Longer than the text</article></ol>", "Text"),
+    ("<article><p>Text</p></article><article class=comment>Nice!</article>", "Text"),
+    ("<body><div><p>Text without an article</p></div><div class=comments><article>Nice!</article></div>", "Text without an article"),
+    ("<main><p>Text</p><aside><article>Teaser</article></aside></main><footer><article>About</article></footer>", "Text"),
+    ("<article><p>A text</p></article><div class=sidebar><article>Teaser</article></div>", "A text"),
+    # Forms and telling names round the whole page.
+    ("<body><form id=page><div><h1>Title</h1><p>Text</p></div><div class=menu><a href=/>Home</a></div></form>", "Title\n\nText"),
+    ("<body><form><article><p>Text</p></article></form>", "Text"),
+    ("<body><p>A longer text</p><form><label>Name</label><p>Write to us</p></form>", "A longer text"),
+    ("<body><div class='page sidebar'><article><p>Text</p></article></div>", "Text"),
+    # Drawings that end themselves.
+    ("<article><p>One <svg class=\"icon\"/> two</p><p>Three</p></article>", "One two\n\nThree"),
+    ("<article><p>One <svg><path d=M0/><g><title>x</title></g></svg> two</p></article>", "One two"),
+    ("<article><div/><p>One</p></article>", "One"),
+])
+def test_what_belongs_to_the_article(html, text):
+    assert html_text.main_text(html_text.PageTree(html), lambda e: 0) == text
+
+
+def test_deep_nesting_takes_linear_time():
+    def seconds(depth: int) -> float:
+        start = time.perf_counter()
+        page = html_text.PageTree(f"<p><button>{'<div>' * depth}<article>Text</article>{'</div>' * depth}</button><ul><li>{'<div>' * depth}x")
+        html_text.main_text(page, lambda e: 0)
+        return time.perf_counter() - start
+
+    assert seconds(40_000) < 40 * max(seconds(4_000), 0.01)
+
+
+def test_templates_are_what_recurs_on_a_host(spark):
+    # Made-up pages with boxes that 1 to 12 pages of a host share, against a plain count per host.
+    draw = random.Random(2)
+    pages = [(i, f"http://h{i % 3}.example/{i}", [b for b in range(12) if draw.random() < (b + 1) / 14]) for i in range(60)]
+    html = "<article><p>The long text of page number {0}, of which most has to stay where it is.</p>{1}</article>"
+    rows = [(i, url, html.format(i, "".join(f"<div>B{b}</div>" for b in boxes))) for i, url, boxes in pages]
+    rows += [(100 + i, url, text) for i, url, text in rows[:30]] + [(200, None, None), (201, "http://h0.example/long", "<p>word</p>" * 50_000)]
+    counts = Counter((i % 3, b) for i, _, boxes in pages for b in boxes)
+    found = {r.page_id: r.text for r in html_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert len(found) == len(rows) and found[200] == "" and found[201] == "\n\n".join(["word"] * 50_000)
+    for i, _, boxes in pages:
+        kept = [f"B{b}" for b in boxes if counts[i % 3, b] < 10]
+        assert found[i].split("\n\n")[1:] == kept
+        assert i >= 30 or found[100 + i] == found[i]
+    assert html_text.page_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_archives_hold_equal_payloads_once(spark):
     rows = [(5, "http://a/ b\n", "same"), (2, None, "same"), (9, "u", None), (3, "u", ""), (7, "u", "ü" * 100_000)]
     frame = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2)
