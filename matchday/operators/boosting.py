@@ -27,7 +27,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchday.operators import nested as N
 from matchday.operators import preprocess as P
+from matchday.session import materialize
 
 POSITIVE = "H"
 NEGATIVE = "not_H"
@@ -72,11 +74,11 @@ def decoded_label(label: str | Column, positive: str = POSITIVE, negative: str =
 def class_weights(features: DataFrame, splits: DataFrame, result: str = "result_match",
                   key: str = "match_api_id") -> DataFrame:
     """(split_id, positives, negatives, pos_weight) over each fold's training labels."""
-    train = splits.filter(F.col("role") == TRAIN).select("split_id", key)
-    labelled = train.join(features.select(key, binary_label(result).alias("label")), key)
-    out = labelled.groupBy("split_id").agg(
+    labelled = N.first_folds(splits, key).join(features.select(key, binary_label(result).alias("label")), key)
+    counts = labelled.groupBy("first").agg(
         F.count_if(F.col("label") == 1).alias("positives"),
         F.count_if(F.col("label") == 0).alias("negatives"))
+    out = N.per_fold(counts, splits, [], ["positives", "negatives"])
     return out.withColumn("pos_weight", F.when(
         F.col("positives") > 0, F.col("negatives").cast("double") / F.col("positives")))
 
@@ -89,12 +91,12 @@ def fitted_parameters(features: DataFrame, splits: DataFrame, r: P.Routes, resul
     ``_mode_j`` per categorical column ``j``, ``_seen_j_v`` per category,
     and ``pos_weight``.
     """
-    num = P.by_fold(P.numeric_long(features, r.numeric, key), splits, key)
-    bounds = P.outlier_bounds(num.filter(F.col("feature").isin(*r.masked)))
-    med = P.medians(P.outlier_mask(num, bounds))
-    cat = P.by_fold(P.categorical_long(features, r.categorical, key), splits, key)
-    mode = P.modes(cat)
-    cats = P.categories(P.mode_impute(cat))
+    num = N.nested_values(P.numeric_long(features, r.numeric, key), splits, r.numeric, key)
+    bounds = materialize(N.fences(num, r.masked))
+    med = N.masked_medians(num, bounds)
+    counts = materialize(N.category_counts(P.categorical_long(features, r.categorical, key), splits, key))
+    mode = P.most_frequent(counts)
+    cats = counts.select("split_id", "feature", F.col("value").alias("category"))
     # A handful of values per categorical column: read to name the vector positions.
     pairs = sorted((row["feature"], row["category"])
                    for row in cats.select("feature", "category").distinct().collect())

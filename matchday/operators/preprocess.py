@@ -118,9 +118,9 @@ def medians(masked: DataFrame) -> DataFrame:
     return pct.select("split_id", "feature", F.col("p50").alias("median"))
 
 
-def median_impute(masked: DataFrame) -> DataFrame:
-    """Fill nulls with the fold's training median; features with no training value are dropped."""
-    med = F.broadcast(medians(masked))
+def median_impute(masked: DataFrame, fitted: DataFrame | None = None) -> DataFrame:
+    """Fill nulls with the fold's training median, ``fitted`` if given; features with no training value are dropped."""
+    med = F.broadcast(fitted if fitted is not None else medians(masked))
     return masked.join(med, ["split_id", "feature"]).select(
         "split_id", "match_api_id", "role", "feature",
         F.coalesce(F.col("value"), F.col("median")).alias("value"))
@@ -128,10 +128,14 @@ def median_impute(masked: DataFrame) -> DataFrame:
 
 def modes(fold_long: DataFrame) -> DataFrame:
     """(split_id, feature, mode): most frequent training value, the smallest text on a tie."""
-    counts = (_train(fold_long).filter(F.col("value").isNotNull())
-              .groupBy("split_id", "feature", "value").agg(F.count(F.lit(1)).alias("_n")))
+    return most_frequent(_train(fold_long).filter(F.col("value").isNotNull())
+                         .groupBy("split_id", "feature", "value").agg(F.count(F.lit(1)).alias("n")))
+
+
+def most_frequent(counts: DataFrame) -> DataFrame:
+    """(split_id, feature, mode) from (split_id, feature, value, n)."""
     return counts.groupBy("split_id", "feature").agg(
-        F.min_by("value", F.struct((-F.col("_n")).alias("n"), F.col("value").alias("v"))).alias("mode"))
+        F.min_by("value", F.struct((-F.col("n")).alias("n"), F.col("value").alias("v"))).alias("mode"))
 
 
 def mode_impute(fold_long: DataFrame) -> DataFrame:

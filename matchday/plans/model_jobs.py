@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from matchday.operators import boosting as B
 from matchday.operators import metrics as MT
+from matchday.operators import nested as N
 from matchday.operators import preprocess as P
 from matchday.operators import splits as S
+from matchday.operators.drift import drift
 from matchday.operators.matches import latest_match_rows
 from matchday.functions.results import match_result
 from matchday.plans import training as TR
@@ -61,38 +63,47 @@ def seeded_shuffle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.seeded_positions(_features(spark, tables_dir).select("match_api_id"), seed=SEED)
 
 
-def _numeric_by_fold(spark: SparkSession, tables_dir: str):
+def _numeric_by_fold(spark: SparkSession, tables_dir: str) -> tuple[P.Routes, DataFrame, DataFrame]:
+    """Predictor routes, the (match, feature, value) rows of the fenced predictors, and the folds."""
     features, splits = _folds(spark, tables_dir)
     r = _routes(features)
-    return r, P.by_fold(P.numeric_long(features, r.numeric), splits)
+    return r, P.numeric_long(features, r.masked), splits
 
 
-def outlier_bounds(spark: SparkSession, tables_dir: str, exact: bool = True) -> DataFrame:
+def outlier_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fold and numeric predictor, fences from the training 10th and 90th percentiles."""
-    r, num = _numeric_by_fold(spark, tables_dir)
-    return P.outlier_bounds(num.filter(F.col("feature").isin(*r.masked)), exact=exact)
+    r, num, splits = _numeric_by_fold(spark, tables_dir)
+    return N.fences(N.nested_values(num, splits, r.masked), r.masked)
 
 
 def outlier_bounds_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same fences from bounded-memory percentile sketches."""
-    return outlier_bounds(spark, tables_dir, exact=False)
+    _, num, splits = _numeric_by_fold(spark, tables_dir)
+    return P.outlier_bounds(P.by_fold(num, splits), exact=False)
 
 
-def _masked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r, num = _numeric_by_fold(spark, tables_dir)
-    num = materialize(num.filter(F.col("feature").isin(*r.masked)))
-    return P.outlier_mask(num, P.outlier_bounds(num))
+def _masked(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, N.NestedValues, DataFrame]:
+    r, num, splits = _numeric_by_fold(spark, tables_dir)
+    values = N.nested_values(num, splits, r.masked)
+    bounds = materialize(N.fences(values, r.masked))
+    return P.outlier_mask(P.by_fold(num, splits), bounds), values, bounds
 
 
 def outlier_mask(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numeric values outside their fold's fences set to null."""
-    return _masked(spark, tables_dir).select("split_id", "match_api_id", "feature", "value")
+    return _masked(spark, tables_dir)[0].select("split_id", "match_api_id", "feature", "value")
 
 
 def median_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Masked nulls filled with each fold's training median."""
-    return P.median_impute(materialize(_masked(spark, tables_dir))).select(
-        "split_id", "match_api_id", "feature", "value")
+    masked, values, bounds = _masked(spark, tables_dir)
+    return P.median_impute(masked, N.masked_medians(values, bounds)).select("split_id", "match_api_id", "feature", "value")
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each fold's test matches have moved from its training matches, per predictor."""
+    features, splits = _folds(spark, tables_dir)
+    return drift(features, splits, PREDICTORS, CATEGORICAL)
 
 
 def _categorical_by_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
