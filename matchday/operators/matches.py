@@ -77,18 +77,24 @@ def known_league(matches: DataFrame, leagues: DataFrame, league_col: str = "leag
                         "left_semi")
 
 
-def match_filter(matches: DataFrame, leagues: DataFrame, league_id: int = DEFAULT_LEAGUE_ID,
+def match_filter(matches: DataFrame, leagues: DataFrame, league_id: int | None = DEFAULT_LEAGUE_ID,
                  excluded_season: str | None = DEFAULT_EXCLUDED_SEASON,
-                 payload: str = "possession", present: Column | None = None) -> DataFrame:
+                 payload: str | None = "possession", present: Column | None = None) -> DataFrame:
     """Matches of one known league that carry a payload, minus one excluded season.
 
+    Without a ``league_id``, a ``payload`` or an ``excluded_season`` that part isn't asked for; the
+    league has to be known in any case.
+
     An empty payload element still counts as present; only null is absent.
     ``present`` may replace the null test, for inputs that carry a presence
     flag instead of the payload text. On a plain scan the predicates reach
     the Parquet reader as pushed filters.
     """
-    has_payload = F.col(payload).isNotNull() if present is None else present
-    cond = (F.col("league_id") == F.lit(league_id)) & has_payload
+    cond = F.lit(True) if present is None else present
+    if payload is not None and present is None:
+        cond = F.col(payload).isNotNull()
+    if league_id is not None:
+        cond = (F.col("league_id") == F.lit(league_id)) & cond
     if excluded_season is not None:
         cond = cond & (F.col("season").isNull() | (F.col("season") != F.lit(excluded_season)))
     return known_league(matches.filter(cond), leagues)

@@ -78,13 +78,16 @@ def previous_payloads(details: DataFrame) -> DataFrame:
     return attach_sides(rows, ["shoton", "possession"])
 
 
-def match_details(tables: Tables, league_id: int = M.DEFAULT_LEAGUE_ID,
-                  excluded_season: str | None = M.DEFAULT_EXCLUDED_SEASON) -> DataFrame:
-    """The match details table of one league, with the fixed 35-column schema."""
+def match_details(tables: Tables, league_id: int | None = M.DEFAULT_LEAGUE_ID,
+                  excluded_season: str | None = M.DEFAULT_EXCLUDED_SEASON, payload: str | None = "possession") -> DataFrame:
+    """The match details table of one league, with the fixed 35-column schema.
+
+    ``None`` lifts a condition: all known leagues, no excluded season, matches with or without the payload.
+    """
     raw = tables.matches.select(
         "id", "match_api_id", "league_id", "season", "stage", "date", "home_team_api_id",
         "away_team_api_id", "home_team_goal", "away_team_goal", *SLOT_COLUMNS, "shoton", "possession")
-    wanted = M.match_filter(raw, tables.leagues, league_id, excluded_season)
+    wanted = M.match_filter(raw, tables.leagues, league_id, excluded_season, payload)
     # A row outside the filter may be the current one, so versions are told from all rows' ids.
     newest = tables.matches.groupBy(F.col("match_api_id").alias("_match")).agg(F.max("id").alias("_newest"))
     kept = M.latest_match_rows(payload_numbers(wanted)).join(

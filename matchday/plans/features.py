@@ -15,6 +15,8 @@ Both meet the per-match columns (result, calendar) in two joins on the match id.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +27,7 @@ from matchday.functions.results import match_points, win_flag
 from matchday.operators import lineups as L
 from matchday.operators import matches as M
 from matchday.operators import series as S
+from matchday.operators.asof import previous_match
 from matchday.operators.timeline import attach_sides, team_rows, with_series_key
 from matchday.sources.tables import SIDES, SLOTS
 
@@ -97,29 +100,41 @@ def lagged_rows(series: DataFrame) -> DataFrame:
                         order=S.SEASON_STAGE_ORDER)
 
 
+def lagged_rows_before(series: DataFrame) -> DataFrame:
+    """The same from each team's latest match dated before this one, and its run of wins up to then.
+
+    A postponed match is played after later stages; by date, no row ever sees it too early.
+    """
+    runs = S.win_streak(series).withColumn("_run", F.when(F.col("win") == 1, F.col("streak") + 1).otherwise(F.lit(0)))
+    rows = previous_match(runs, carry=("goals", "shots", "possession", "_run"))
+    rows = rows.withColumns({f"{c}_shifted": F.col(f"previous.{c}") for c in ("goals", "shots", "possession")})
+    return rows.withColumn("streak", F.when(F.col("team").isNotNull(), F.coalesce("previous._run", F.lit(0))).cast("int")).drop("previous", "_run")
+
+
 def conversion_rate(goals: str, shots: str) -> F.Column:
     """Goals over shots when shots > 0, else 0 (also for null shots); null goals with shots stay null."""
     g, s = F.col(goals).cast("double"), F.col(shots)
     return F.when(s > 0, g / s.cast("double")).otherwise(F.lit(0.0))
 
 
-def form_rows(lagged: DataFrame, span: float = FORM_SPAN) -> DataFrame:
+def form_rows(lagged: DataFrame, span: float = FORM_SPAN, order: Sequence[str] = S.SEASON_STAGE_ORDER) -> DataFrame:
     """Weighted means and deviations of lagged goals, conversion and lagged shots per team."""
     rows = lagged.withColumn("goals_conversion_rate", conversion_rate("goals_shifted", "shots_shifted"))
     return S.ewm(rows, {f"rolling_avg_{m}": m for m in FORM_SERIES}, span_to_alpha(span),
-                 order=S.SEASON_STAGE_ORDER,
+                 order=order,
                  std={f"rolling_stability_{m}": m for m in FORM_SERIES})
 
 
 def team_side_columns(details: DataFrame, span: float = FORM_SPAN,
-                      momentum_window: int = MOMENTUM_WINDOW) -> DataFrame:
+                      momentum_window: int = MOMENTUM_WINDOW, by_date: bool = False) -> DataFrame:
     """Every per-team feature, computed on one team-partitioned timeline, back on the match row."""
-    rows = S.season_points(lagged_rows(team_series(details)), out="points_before")
+    series = team_series(details)
+    rows = lagged_rows_before(series) if by_date else S.win_streak(lagged_rows(series))
+    rows = S.season_points(rows, out="points_before")
     rows = S.momentum_slope(rows, points="points_before", window=momentum_window)
     rows = S.rest_days(rows)
-    rows = S.win_streak(rows)
     # Weighted form comes last: the planner can't see that its rows still lie by team.
-    rows = form_rows(rows, span)
+    rows = form_rows(rows, span, S.DATE_ORDER if by_date else S.SEASON_STAGE_ORDER)
     rows = rows.withColumn(
         "shot_efficiency_ratio",
         F.col("rolling_stability_goals_shifted")
@@ -167,11 +182,15 @@ def squad_columns(details: DataFrame, attributes: DataFrame, point_in_time: bool
 
 
 def match_features(details: DataFrame, attributes: DataFrame, point_in_time: bool = False,
-                   span: float = FORM_SPAN, momentum_window: int = MOMENTUM_WINDOW) -> DataFrame:
-    """Every feature column beside the match's keys and teams, one row per match of the details table."""
+                   span: float = FORM_SPAN, momentum_window: int = MOMENTUM_WINDOW, by_date: bool = False) -> DataFrame:
+    """Every feature column beside the match's keys and teams, one row per match of the details table.
+
+    Team columns follow seasons and stages. With ``by_date`` they use only matches dated before each
+    match, as a forecast has to.
+    """
     details = clean_details(details)
     base = details.select(*KEY_COLUMNS, "home_team", "away_team")
-    team = team_side_columns(details, span, momentum_window)
+    team = team_side_columns(details, span, momentum_window, by_date)
     squad = squad_columns(details, attributes, point_in_time)
     return (base.join(team, "match_api_id", "left").join(squad, "match_api_id", "left")
             .withColumns({
@@ -184,9 +203,9 @@ def match_features(details: DataFrame, attributes: DataFrame, point_in_time: boo
 
 
 def feature_table(details: DataFrame, attributes: DataFrame, point_in_time: bool = False,
-                  span: float = FORM_SPAN, momentum_window: int = MOMENTUM_WINDOW) -> DataFrame:
+                  span: float = FORM_SPAN, momentum_window: int = MOMENTUM_WINDOW, by_date: bool = False) -> DataFrame:
     """The 52-column feature table, one row per match of the details table."""
-    return match_features(details, attributes, point_in_time, span, momentum_window).select(*FEATURE_COLUMNS)
+    return match_features(details, attributes, point_in_time, span, momentum_window, by_date).select(*FEATURE_COLUMNS)
 
 
 def team_features(details: DataFrame, attributes: DataFrame) -> DataFrame:

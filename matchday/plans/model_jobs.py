@@ -20,6 +20,8 @@ from matchday.operators.matches import latest_match_rows
 from matchday.functions.results import match_result
 from matchday.plans import training as TR
 from matchday.plans.feature_jobs import materialized_features
+from matchday.plans.forecast import forecast_season
+from matchday.plans.monitoring import fill_results, prediction_report
 from matchday.operators.stationarity import adf_test
 from matchday.plans.features import CATEGORICAL, FEATURE_COLUMNS, PREDICTORS
 from matchday.session import ensure_checkpoint_dir, materialize
@@ -222,6 +224,19 @@ def prediction_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_prediction_log(spark, log)
 
 
+def prediction_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How good logged predictions were, per season and stage; writes the matches' results into the log."""
+    features, log = _features(spark, tables_dir), _run_folder(spark, "prediction_log")
+    TR.score_published(features, TR.train_and_publish(features).bundle, log_path=log)
+    fill_results(log, load_tables(spark, tables_dir).matches)
+    return prediction_report(read_prediction_log(spark, log))
+
+
+def holdout_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chances of a home win for every match of the season that extraction leaves out, beside the results."""
+    return forecast_season(load_tables(spark, tables_dir), _run_folder(spark, "forecast")).forecasts
+
+
 # Columns the stationarity test leaves out: keys, calendar and categorical columns.
 NOT_TESTED = ("match_api_id", "season", "stage", "date", "result_match", "seasonal_context", "day_of_week",
               "is_weekend")

@@ -20,6 +20,11 @@ from pyspark.sql import types as T
 from matchday.operators.preprocess import Routes
 
 
+# Results of logged predictions. Readers of the log's own files skip names that start like this.
+_LABELS = "_results"
+_LABEL_SCHEMA = "uuid string, result_match string, labelled_at timestamp"
+
+
 @dataclass(frozen=True)
 class Bundle:
     model: GBTClassificationModel
@@ -74,4 +79,19 @@ def append_prediction_log(scored: DataFrame, log_path: str) -> DataFrame:
 
 
 def read_prediction_log(spark: SparkSession, log_path: str) -> DataFrame:
-    return spark.read.parquet(log_path)
+    """All rows of the log, with the results that were written for them since."""
+    log, labels = spark.read.parquet(log_path), f"{log_path}/{_LABELS}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(labels)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return log
+    newest = spark.read.schema(_LABEL_SCHEMA).parquet(labels).groupBy("uuid").agg(F.max_by(F.struct("result_match"), "labelled_at").alias("label"))
+    return log.drop("result_match").join(newest, "uuid", "left").withColumn("result_match", F.col("label.result_match")).select(*log.columns)
+
+
+def append_results(results: DataFrame, log_path: str) -> None:
+    """Write (uuid, result_match) into the log: from now on these log rows are read with these results.
+
+    Results are appended beside the log's own files, and a later one replaces an earlier one. So no
+    file is ever rewritten, and batches can be appended to the log at the same time.
+    """
+    results.select("uuid", "result_match", F.current_timestamp().alias("labelled_at")).write.mode("append").parquet(f"{log_path}/{_LABELS}")
