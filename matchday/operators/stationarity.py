@@ -6,13 +6,13 @@ level ``y(t-1)`` and ``p`` lagged differences is built from aggregates:
 1. every non-null value gets its position in the series; positions come
    from per-(column, season, date) counts and a rank inside each day, so
    no window ever holds a whole series;
-2. each value is copied to the next ``p_max + 1`` positions and regrouped,
-   which gives every position its recent history with one shuffle;
-3. per column, the cross-product matrix of the regressors and the target is
-   summed (``Summarizer``, with map-side partial sums);
-4. the small matrices are solved in a grouped pandas step. Every candidate
-   lag count is a leading block of one matrix over the rows they share; the
-   best by ``N ln(SSR/N) + 2(p + 2)`` is refitted on every row it allows.
+2. the series is cut into blocks of positions. A block also gets the few values
+   before it that its lags reach back to, so hardly any value is copied. Each
+   block adds up the products of its regressors, and blocks are summed
+   (``Summarizer``, with map-side partial sums) to one small matrix per column;
+3. every candidate lag count is a leading part of that matrix, over the rows
+   that all of them have. The best by ``N ln(SSR/N) + 2(p + 2)`` is refitted on
+   every row it allows, which are a few more at the start of the series.
 
 The p-value uses MacKinnon's (1994) response surface for the constant-only
 case. Values are centred per column first; that leaves the statistic
@@ -26,13 +26,18 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchday.session import materialize
+
 ORDER = ("season", "date", "stage", "match_api_id")
 SIGNIFICANCE = 0.05
+# Positions whose products are added up together.
+BLOCK = 1 << 14
 # MacKinnon (1994) response surface, one series with a constant: the
 # statistic range, the switch point, and polynomial coefficients in rising
 # powers for the small-p and large-p branches.
@@ -73,119 +78,95 @@ def positioned(features: DataFrame, columns: Sequence[str], order: Sequence[str]
     return ranked.join(offsets, day).select("feature", (F.col("_off") + F.col("_r")).alias("pos"), "value")
 
 
-def _histories(values: DataFrame, plan: DataFrame) -> DataFrame:
-    """(feature, pos, h) where h[j] = y(pos - j) for j = 0..p_max + 1, centred; null when absent."""
-    spread = values.join(F.broadcast(plan), "feature").select(
-        "feature", "pos", (F.col("value") - F.col("mean")).alias("y"), "width",
-        F.explode(F.sequence(F.lit(0), F.col("width") - 1)).alias("j"))
-    grouped = spread.groupBy("feature", (F.col("pos") + F.col("j")).alias("pos")).agg(
-        F.map_from_entries(F.collect_list(F.struct("j", "y"))).alias("_m"), F.max("width").alias("width"))
-    # Copies past the end of the series have no value of their own.
-    grouped = grouped.filter(F.col("_m")[0].isNotNull())
-    return grouped.select("feature", "pos", F.transform(
-        F.sequence(F.lit(0), F.col("width") - 1), lambda j: F.col("_m")[j]).alias("h"))
-
-
-def _cross_products(hist: DataFrame, lags: DataFrame, first_row: str) -> DataFrame:
-    """Per column: N, and the summed outer product of [1, y(t-1), dy(t-1..t-p), dy(t)].
-
-    ``lags`` gives per column the lag count ``p`` (regressors) and the first
-    position used (``first_row``).
-    """
-    h = F.col("h")
-
-    def d(i):
-        return h[i] - h[i + 1]
-
-    rows = hist.join(F.broadcast(lags), "feature").filter(F.col("pos") >= F.col(first_row))
-    z = F.concat(F.array(F.lit(1.0), h[1]),
-                 F.transform(F.sequence(F.lit(1), F.greatest(F.col("p"), F.lit(1))),
-                             d),
-                 F.array(d(0)))
-    # Drop the placeholder lag when p is 0.
-    z = F.when(F.col("p") == 0, F.array(F.lit(1.0), h[1], d(0))).otherwise(z)
-    outer = F.flatten(F.transform(z, lambda a: F.transform(z, lambda b: a * b)))
-    return rows.select("feature", array_to_vector(outer).alias("xx")).groupBy("feature").agg(
-        F.count(F.lit(1)).alias("N"), Summarizer.sum(F.col("xx")).alias("xx")).select(
+def _products(block: pa.Table) -> pa.Table:
+    """The summed outer products of [1, y(t-1), dy(t-1) .. dy(t-pmax), dy(t)] over a block's positions."""
+    pmax = block["pmax"][0].as_py()
+    y = block["y"].to_numpy()[np.argsort(block["pos"].to_numpy())]
+    z = _regressors(y, pmax)
+    return pa.table({"feature": block["feature"].slice(0, 1), "N": pa.array([len(z)], pa.int64()), "xx": pa.array([(z.T @ z).ravel()], pa.list_(pa.float64()))})
+
+
+def _regressors(y: np.ndarray, p: int) -> np.ndarray:
+    """A row for every position that has ``p`` lagged differences."""
+    if len(y) < p + 2:
+        return np.zeros((0, p + 3))
+    lags = np.lib.stride_tricks.sliding_window_view(np.diff(y), p + 1)[:, ::-1]
+    return np.column_stack((np.ones(len(lags)), y[p : len(y) - 1], lags[:, 1:], lags[:, 0]))
+
+
+def _cross_products(values: DataFrame, plan: DataFrame) -> DataFrame:
+    """(feature, N, xx): the products of all positions from ``pmax + 1`` on, with one row per column."""
+    block, inside = F.floor(F.col("pos") / BLOCK), F.pmod("pos", F.lit(BLOCK))
+    # The last values of a block are also what the next one reaches back to.
+    blocks = F.when(inside >= BLOCK - F.col("pmax") - 1, F.array(block, block + 1)).otherwise(F.array(block))
+    placed = values.join(F.broadcast(plan), "feature").select("feature", "pos", (F.col("value") - F.col("mean")).alias("y"), "pmax", F.explode(blocks).alias("block"))
+    sums = placed.groupBy("feature", "block").applyInArrow(_products, "feature string, N long, xx array<double>")
+    return sums.groupBy("feature").agg(F.sum("N").alias("N"), Summarizer.sum(array_to_vector("xx")).alias("xx")).select(
         "feature", "N", vector_to_array("xx").alias("xx"))
 
 
-def _ols(xx: np.ndarray, cols: list[int], target: int, n: int):
-    """Coefficients, SSR and inverse Gram matrix of the regression on ``cols``."""
-    a = xx[np.ix_(cols, cols)]
-    b = xx[cols, target]
-    inv = np.linalg.inv(a)
-    coef = inv @ b
-    ssr = float(xx[target, target] - coef @ b)
-    return coef, ssr, inv
+def _ols(xx: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
+    """Coefficients, SSR and inverse Gram matrix of the regression of the last column on the others."""
+    inverse = np.linalg.inv(xx[:-1, :-1])
+    coefficients = inverse @ xx[:-1, -1]
+    return coefficients, float(xx[-1, -1] - coefficients @ xx[:-1, -1]), inverse
 
 
-def _choose_lags(pdf: pd.DataFrame) -> pd.DataFrame:
-    out = []
-    for row in pdf.itertuples(index=False):
-        k = int(round(math.sqrt(len(row.xx))))
-        xx = np.asarray(row.xx, dtype=float).reshape(k, k)
-        target, pmax, n = k - 1, k - 3, int(row.N)
-        best = None
-        for p in range(pmax + 1):
-            try:
-                _, ssr, _ = _ols(xx, list(range(p + 2)), target, n)
-            except np.linalg.LinAlgError:
-                continue
-            if ssr <= 0:
-                continue
+def _best_lags(xx: np.ndarray, n: int) -> int | None:
+    best = None
+    for p in range(len(xx) - 2):
+        columns = [*range(p + 2), len(xx) - 1]
+        try:
+            ssr = _ols(xx[np.ix_(columns, columns)])[1]
+        except np.linalg.LinAlgError:
+            continue
+        if ssr > 0:
             aic = n * math.log(ssr / n) + 2 * (p + 2)
-            if best is None or aic < best[0]:
-                best = (aic, p)
-        out.append((row.feature, None if best is None else best[1]))
-    return pd.DataFrame(out, columns=["feature", "lags"]).astype({"lags": "Int32"})
+            best = min(best or (aic, p), (aic, p))
+    return None if best is None else best[1]
 
 
-def _statistic(pdf: pd.DataFrame) -> pd.DataFrame:
+def _tested(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Lag count, statistic and p-value of a column from its summed products and its first values."""
     out = []
     for row in pdf.itertuples(index=False):
-        p, n = int(row.p), int(row.N)
-        k = p + 3
-        xx = np.asarray(row.xx, dtype=float).reshape(k, k)
-        stat = pval = None
-        if n > p + 2:
-            try:
-                coef, ssr, inv = _ols(xx, list(range(p + 2)), k - 1, n)
-                sigma2 = ssr / (n - (p + 2))
-                if sigma2 > 0 and inv[1, 1] > 0:
-                    stat = float(coef[1] / math.sqrt(sigma2 * inv[1, 1]))
-                    pval = mackinnon_p(stat)
-            except np.linalg.LinAlgError:
-                pass
-        out.append((row.feature, stat, pval))
-    return pd.DataFrame(out, columns=["feature", "adf_stat", "p_value"])
+        k = round(math.sqrt(len(row.xx)))
+        xx, n, pmax = np.asarray(row.xx, float).reshape(k, k), int(row.N), k - 3
+        p, stat = _best_lags(xx, n) if n else None, None
+        if p is not None:
+            columns = [*range(p + 2), k - 1]
+            # Positions that a shorter lag allows and the longest one doesn't.
+            more = _regressors(np.asarray(row.head, float), p)[: pmax - p]
+            xx, n = xx[np.ix_(columns, columns)] + more.T @ more, n + pmax - p
+            if n > p + 2:
+                try:
+                    coefficients, ssr, inverse = _ols(xx)
+                    variance = ssr / (n - (p + 2)) * inverse[1, 1]
+                    stat = float(coefficients[1] / math.sqrt(variance)) if ssr > 0 and variance > 0 else None
+                except np.linalg.LinAlgError:
+                    pass
+        out.append((row.feature, p, stat, None if stat is None else mackinnon_p(stat)))
+    return pd.DataFrame(out, columns=["feature", "lags", "adf_stat", "p_value"]).astype({"lags": "Int32"})
 
 
 def adf_test(features: DataFrame, columns: Sequence[str], order: Sequence[str] = ORDER,
              significance: float = SIGNIFICANCE) -> DataFrame:
     """(feature, n, lags, adf_stat, p_value, is_stationary) per column; nulls for constant or short series."""
     spark = features.sparkSession
-    values = positioned(features, columns, order)
+    values = materialize(positioned(features, columns, order))
     stats = values.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"),
                                           F.min("value").alias("lo"), F.max("value").alias("hi"))
     pmax = F.least(F.ceil(F.lit(12.0) * F.pow(F.col("n") / 100.0, 0.25)).cast("int"),
                    (F.col("n") / 2).cast("int") - 2)
     # One row per column: bounded by the column list.
-    plan = stats.select("feature", "n", "mean", pmax.alias("pmax"),
-                        (F.col("lo") < F.col("hi")).alias("varies"))
-    usable = plan.filter((F.col("pmax") >= 0) & F.col("varies")).select(
-        "feature", "mean", "pmax", (F.col("pmax") + 2).alias("width"))
-    hist = _histories(values, usable)
-    common = usable.select("feature", F.col("pmax").alias("p"), (F.col("pmax") + 1).alias("first"))
-    chosen = _cross_products(hist, common, "first").groupBy("feature").applyInPandas(
-        _choose_lags, "feature string, lags int")
-    refit = chosen.filter(F.col("lags").isNotNull()).select(
-        "feature", F.col("lags").alias("p"), (F.col("lags") + 1).alias("first"))
-    fitted = _cross_products(hist, refit, "first").join(refit.select("feature", "p"), "feature")
-    tested = fitted.groupBy("feature").applyInPandas(_statistic, "feature string, adf_stat double, p_value double")
+    plan = materialize(stats.select("feature", "n", "mean", pmax.alias("pmax"), (F.col("lo") < F.col("hi")).alias("varies")))
+    usable = plan.filter((F.col("pmax") >= 0) & F.col("varies")).select("feature", "mean", "pmax")
+    start = values.join(F.broadcast(usable), "feature").where(F.col("pos") <= F.col("pmax"))
+    start = start.groupBy("feature").agg(F.sort_array(F.collect_list(F.struct("pos", (F.col("value") - F.col("mean")).alias("y"))))["y"].alias("head"))
+    tested = _cross_products(values, usable).join(start, "feature").groupBy("feature").applyInPandas(
+        _tested, "feature string, lags int, adf_stat double, p_value double")
     names = spark.createDataFrame([(c,) for c in columns], "feature string")
-    out = (names.join(plan.select("feature", "n"), "feature", "left")
-           .join(chosen, "feature", "left").join(tested, "feature", "left"))
+    out = names.join(plan.select("feature", "n"), "feature", "left").join(tested, "feature", "left")
     out = out.withColumn("lags", F.when(F.col("adf_stat").isNotNull(), F.col("lags")))
     return out.select("feature", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
                       F.col("lags").cast("int"), "adf_stat", "p_value",

@@ -11,6 +11,7 @@ import pytest
 
 from matchday.operators import metrics as MT
 from matchday.operators import preprocess as P
+from matchday.operators import stationarity
 from matchday.operators.boosting import best_round_count
 from matchday.operators.quantiles import approx_percentiles, exact_percentiles
 from matchday.operators.stationarity import adf_test, mackinnon_p, max_lags
@@ -159,7 +160,9 @@ def _adf_brute(y):
     return n, p, stat, mackinnon_p(stat)
 
 
-def test_adf_matches_brute_force(spark):
+@pytest.mark.parametrize("block", [stationarity.BLOCK, 40])
+def test_adf_matches_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(stationarity, "BLOCK", block)
     rng = np.random.default_rng(3)
     series = {"walk": np.cumsum(rng.normal(size=200)), "noise": rng.normal(size=150), "short": rng.normal(size=5),
               "flat": np.ones(30), "tiny": rng.normal(size=3)}
