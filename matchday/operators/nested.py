@@ -26,6 +26,10 @@ from matchday.operators.splits import TEST, TRAIN
 from matchday.session import materialize
 
 
+#: Values of a feature in one bucket, about.
+BUCKET_VALUES = 1 << 20
+
+
 @dataclass(frozen=True)
 class NestedValues:
     """The training values of all folds.
@@ -75,8 +79,13 @@ def _before(counts: DataFrame) -> DataFrame:
     return counts.withColumns({"before": F.coalesce(F.sum("inside").over(earlier), F.lit(0)), "n": F.sum("inside").over(whole)})
 
 
-def nested_values(long: DataFrame, splits: DataFrame, features: Sequence[str], key: str = "match_api_id", buckets: int = BUCKETS) -> NestedValues:
-    """Count the (key, feature, value) rows of ``long`` under the first fold that trains on them."""
+def nested_values(long: DataFrame, splits: DataFrame, features: Sequence[str], key: str = "match_api_id", buckets: int | None = None) -> NestedValues:
+    """Count the (key, feature, value) rows of ``long`` under the first fold that trains on them.
+
+    The number of ``buckets`` follows the number of rows, so that each stays small enough for a task.
+    """
+    if buckets is None:
+        buckets = max(BUCKETS, splits.select(key).distinct().count() // BUCKET_VALUES)
     counted = (long.where(F.col("value").isNotNull() & F.col("feature").isin(*features)).join(first_folds(splits, key), key)
                .groupBy("feature", "value", "first").agg(F.count("*").alias("copies")))
     cuts = [i / buckets for i in range(1, buckets)]

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 N_OLDER_SEASONS = 7
 FIRST_TEST_STAGE = 4
 VALIDATION_STAGES = 2
-# Fixed so that positions depend only on the seed and the keys.
-ORDER_BUCKETS = 1024
+# Rows ranked in one task, about.
+ROWS_PER_BUCKET = 1 << 18
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 
 
@@ -100,22 +100,25 @@ def seeded_hash(seed: int, key: str) -> Column:
 
 
 def seeded_positions(df: DataFrame, seed: int = 42, key: str = "match_api_id",
-                     group: tuple[str, ...] = (), buckets: int = ORDER_BUCKETS) -> DataFrame:
+                     group: tuple[str, ...] = (), rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add ``position``: 0 to n-1 within ``group`` in an order fixed by the seed and the key.
 
-    Rows are ordered by (bucket, hash, key). Ranks inside each bucket come
-    from a window over that bucket only; bucket offsets come from a small
-    table of bucket sizes (groups times ``buckets`` rows).
+    Rows are ordered by (hash, key). A bucket holds the hashes that start with the same bits, as many
+    bits as the number of rows asks for. Ranks inside each bucket come from a window over that bucket
+    only; bucket offsets come from a small table of bucket sizes. So positions don't depend on how
+    many buckets there are.
     """
     h = seeded_hash(seed, key)
-    keyed = df.withColumns({"_h": h, "_b": F.pmod(h, F.lit(buckets))})
+    # One bit at least: hashes of one sign sort as their bits do.
+    bits = max(1, (df.count() // rows_per_bucket).bit_length())
+    keyed = df.withColumns({"_h": h, "_b": F.shiftrightunsigned(h, 64 - bits)})
     sizes = keyed.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_n"))
     w_off = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(w_off), F.lit(0))).drop("_n")
     w_rank = Window.partitionBy(*group, "_b").orderBy("_h", key)
     ranked = keyed.withColumn("_r", F.row_number().over(w_rank) - 1)
     # Group values may be null, so the keys compare null-safely. The offsets
-    # table has ``buckets`` rows per group.
+    # table has one row per bucket and group.
     offsets = offsets.select(*[F.col(g).alias(f"_o_{g}") for g in group], F.col("_b").alias("_o_b"), "_off")
     on = [ranked[g].eqNullSafe(offsets[f"_o_{g}"]) for g in group] + [ranked["_b"] == offsets["_o_b"]]
     return (ranked.join(F.broadcast(offsets), on)

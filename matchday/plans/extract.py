@@ -10,6 +10,8 @@ previous kept match from a window over the team timeline.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,21 +80,35 @@ def previous_payloads(details: DataFrame) -> DataFrame:
     return attach_sides(rows, ["shoton", "possession"])
 
 
+def kept_matches(tables: Tables, columns: Sequence[str], league_id: int | None = M.DEFAULT_LEAGUE_ID,
+                 excluded_season: str | None = M.DEFAULT_EXCLUDED_SEASON, payload: str | None = "possession",
+                 prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """The current rows that extraction keeps, narrowed to ``columns``; ``prepare`` runs before rows are shuffled."""
+    raw = tables.matches.select("id", "match_api_id", "league_id", "season", *columns, *({payload} - {None, *columns}))
+    wanted = M.match_filter(raw, tables.leagues, league_id, excluded_season, payload)
+    # A row outside the filter may be the current one, so versions are told from all rows' ids.
+    newest = tables.matches.groupBy(F.col("match_api_id").alias("_match")).agg(F.max("id").alias("_newest"))
+    if payload not in columns:
+        wanted = wanted.drop(payload or "")
+    return M.latest_match_rows(prepare(wanted)).join(
+        newest, F.col("match_api_id").eqNullSafe(F.col("_match")) & F.col("id").eqNullSafe(F.col("_newest")),
+        "left_semi")
+
+
+def split_keys(tables: Tables) -> DataFrame:
+    """(match_api_id, season, stage, result_match) of the matches that the feature table has: all that splits need."""
+    kept = kept_matches(tables, ["stage", "home_team_goal", "away_team_goal"])
+    return kept.select("match_api_id", "season", "stage", match_result().alias("result_match"))
+
+
 def match_details(tables: Tables, league_id: int | None = M.DEFAULT_LEAGUE_ID,
                   excluded_season: str | None = M.DEFAULT_EXCLUDED_SEASON, payload: str | None = "possession") -> DataFrame:
     """The match details table of one league, with the fixed 35-column schema.
 
     ``None`` lifts a condition: all known leagues, no excluded season, matches with or without the payload.
     """
-    raw = tables.matches.select(
-        "id", "match_api_id", "league_id", "season", "stage", "date", "home_team_api_id",
-        "away_team_api_id", "home_team_goal", "away_team_goal", *SLOT_COLUMNS, "shoton", "possession")
-    wanted = M.match_filter(raw, tables.leagues, league_id, excluded_season, payload)
-    # A row outside the filter may be the current one, so versions are told from all rows' ids.
-    newest = tables.matches.groupBy(F.col("match_api_id").alias("_match")).agg(F.max("id").alias("_newest"))
-    kept = M.latest_match_rows(payload_numbers(wanted)).join(
-        newest, F.col("match_api_id").eqNullSafe(F.col("_match")) & F.col("id").eqNullSafe(F.col("_newest")),
-        "left_semi")
+    columns = ["stage", "date", "home_team_api_id", "away_team_api_id", "home_team_goal", "away_team_goal", *SLOT_COLUMNS, "shoton", "possession"]
+    kept = kept_matches(tables, columns, league_id, excluded_season, payload, payload_numbers)
     kept = kept.withColumn("date", parse_timestamp("date"))
     kept = M.team_lookup(kept, tables.teams).drop("home_team_name", "away_team_name")
     kept = check_lineups(kept, tables.players)

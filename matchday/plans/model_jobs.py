@@ -1,8 +1,8 @@
 """Jobs for splits, preprocessing, training and evaluation, each taking ``(spark, tables_dir)``.
 
-All of them start from the feature table of the default league,
-checkpointed once in the shared folder because every step reads it several
-times.
+Splits start from the keys of the matches alone. All other jobs start from the
+feature table of the default league, checkpointed once in the shared folder
+because every step reads it several times.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from matchday.operators.drift import drift
 from matchday.operators.matches import latest_match_rows
 from matchday.functions.results import match_result
 from matchday.plans import training as TR
+from matchday.plans.extract import split_keys
 from matchday.plans.feature_jobs import materialized_features
 from matchday.plans.forecast import forecast_season
 from matchday.plans.monitoring import fill_results, prediction_report
@@ -47,22 +48,23 @@ def _folds(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def recent_seasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest season, its last stage, and up to seven older seasons."""
-    return S.recent_seasons(_features(spark, tables_dir))
+    return S.recent_seasons(split_keys(load_tables(spark, tables_dir)))
 
 
 def walk_forward_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per walk-forward fold and match it uses, with the match's role."""
-    return S.walk_forward_splits(_features(spark, tables_dir)).select("split_id", "match_api_id", "role")
+    keys = materialize(split_keys(load_tables(spark, tables_dir)))
+    return S.walk_forward_splits(keys).select("split_id", "match_api_id", "role")
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seeded 70/15/15 split stratified on the three-way result."""
-    return S.stratified_split(_features(spark, tables_dir), seed=SEED).select("match_api_id", "role")
+    return S.stratified_split(materialize(split_keys(load_tables(spark, tables_dir))), seed=SEED).select("match_api_id", "role")
 
 
 def seeded_shuffle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeatable positions 0 to n-1 of the feature rows."""
-    return S.seeded_positions(_features(spark, tables_dir).select("match_api_id"), seed=SEED)
+    return S.seeded_positions(materialize(split_keys(load_tables(spark, tables_dir)).select("match_api_id")), seed=SEED)
 
 
 def _numeric_by_fold(spark: SparkSession, tables_dir: str) -> tuple[P.Routes, DataFrame, DataFrame]:

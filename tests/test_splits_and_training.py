@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 from matchday.operators import splits as S
 from matchday.operators.boosting import BoostSettings
 from matchday.plans import training as TR
+from matchday.plans.extract import split_keys
 from matchday.plans.feature_jobs import materialized_features
+from matchday.sources.tables import load_tables
+
+from frames import assert_same_rows
 
 
 @pytest.fixture(scope="module", params=["tables_dir", "odd_dir"])
@@ -47,6 +51,12 @@ def test_walk_forward_matches_brute_force(features):
     assert got == _brute_walk_forward(pdf)
 
 
+def test_splits_need_only_the_matches_keys(spark, tables_dir):
+    keys = split_keys(load_tables(spark, tables_dir)).toPandas()
+    features = materialized_features(spark, tables_dir).select(*keys.columns).toPandas()
+    assert_same_rows(keys, features)
+
+
 def test_recent_seasons(features):
     pdf = features.select("season", "stage").toPandas()
     got = sorted((r.rank, r.season, r.max_stage) for r in S.recent_seasons(features).collect())
@@ -69,8 +79,8 @@ def test_stratified_split_sizes_and_repeatability(features):
 
 def test_seeded_positions_are_a_repeatable_permutation(features):
     keys = features.select("match_api_id")
-    a = S.seeded_positions(keys, seed=42, buckets=4).toPandas()
-    b = S.seeded_positions(keys, seed=42, buckets=4).toPandas()
+    a = S.seeded_positions(keys, seed=42).toPandas()
+    b = S.seeded_positions(keys.repartition(3), seed=42, rows_per_bucket=2).toPandas()
     assert sorted(a.position) == list(range(len(a)))
     assert a.set_index("match_api_id").position.to_dict() == b.set_index("match_api_id").position.to_dict()
 
