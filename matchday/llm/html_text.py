@@ -51,6 +51,8 @@ NO_TEXT_NAMES = frozenset("""
 """.split())
 #: Headings and sections often have an id made from their title.
 TITLED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
+ARTICLES = frozenset(("article", "main"))
+DRAWINGS = frozenset(("svg", "math"))
 #: Only these go when they recur.
 BOXES = frozenset("div section ul ol dl table figure header details".split())
 #: A box in one of these that holds a single block is just the text of the cell or item.
@@ -62,17 +64,21 @@ SIBLINGS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
 
 
 class Element:
-    __slots__ = ("tag", "hidden", "parent", "children", "parts", "hash", "size", "total", "noise", "noise_unless_main", "in_article", "in_item", "in_svg", "article_inside", "holds_article", "one_block")
-
-    def __init__(self, tag: str, names: str = "", hidden: bool = False, parent: Element | None = None):
-        self.tag, self.hidden, self.parent = tag, hidden, parent
-        self.in_article = parent is not None and (parent.in_article or parent.tag in ("article", "main"))
-        self.in_item = parent is not None and (parent.in_item or parent.tag in ITEMS)
-        self.in_svg = tag in ("svg", "math") or parent is not None and parent.in_svg
-        self.children: list[Element | str] = []
-        self.parts, self.hash, self.size, self.total = [tag, names], 0, 0, 0
+    __slots__ = ("tag", "parent", "children", "parts", "hash", "size", "total", "blocks", "noise", "noise_unless_main", "in_noise", "in_article", "in_item", "in_svg", "article_inside", "holds_article")
+
+    def __init__(self, tag: str, parent: Element | None = None):
+        self.tag, self.parent, self.children, self.parts = tag, parent, [], [tag]
+        self.hash = self.size = self.total = 0
+        #: Blocks side by side in it, at any depth: 0, 1, or 2 for more.
+        self.blocks = 0
         self.noise = self.noise_unless_main = self.article_inside = self.holds_article = False
-        self.one_block = True
+        if parent is None:
+            self.in_noise = self.in_article = self.in_item = self.in_svg = False
+        else:
+            self.in_noise = parent.in_noise or parent.noise
+            self.in_article = parent.in_article or parent.tag in ARTICLES
+            self.in_item = parent.in_item or parent.tag in ITEMS
+            self.in_svg = parent.in_svg or tag in DRAWINGS
 
 
 class PageTree(HTMLParser):
@@ -84,6 +90,7 @@ class PageTree(HTMLParser):
         self.open, self.elements = [self.root], []
         #: For each tag, how deep its open elements lie.
         self.depths: dict[str, list[int]] = defaultdict(list)
+        self.unsure, self.articles = [], []
         self.feed(html)
         self.close()
         self._end(1)
@@ -96,64 +103,78 @@ class PageTree(HTMLParser):
             element = self.open.pop()
             self.depths[element.tag].pop()
             element.hash = xxhash.xxh3_64_intdigest("\0".join(element.parts))
-            element.parts = []
-            blocks = [x for x in element.children if isinstance(x, Element) and x.tag not in INLINE]
-            element.one_block = not blocks or len(blocks) == 1 and blocks[0].one_block
+            element.parts = None
             parent = self.open[-1]
             parent.parts.append(f"{element.hash:x}")
-            parent.article_inside |= element.article_inside or element.tag in ("article", "main") and not element.noise
-            if not (element.noise or element.tag in NOT_COUNTED):
+            if element.tag not in INLINE:
+                parent.blocks = 2 if parent.blocks or element.blocks > 1 else 1
+            if element.article_inside or element.tag in ARTICLES and not element.noise:
+                parent.article_inside = True
+            if not element.noise and element.tag not in NOT_COUNTED:
                 parent.total += element.total
             self.elements.append(element)
 
     def _end_open(self, tags, within) -> None:
         """End the innermost open element of ``tags``, unless it lies outside the innermost one of ``within``."""
-        deepest = max((self.depths[t][-1] for t in tags if self.depths[t]), default=0)
-        if deepest and deepest > max((self.depths[t][-1] for t in within if self.depths[t]), default=0):
+        deepest = 0
+        for tag in tags:
+            if (depths := self.depths[tag]) and depths[-1] > deepest:
+                deepest = depths[-1]
+        if deepest and not any((depths := self.depths[tag]) and depths[-1] > deepest for tag in within):
             self._end(deepest)
 
     def _find_articles(self) -> None:
-        """Settle what is noise from the top down, and mark what holds an article outside of it.
+        """Settle what is noise, and mark what holds an article outside of it.
 
         A form or an element with a telling name can be wrapped round the whole page. So it is none
         if the article is in it, with more than half of the text, or for a form, nearly all of the text.
         """
-        stack = [self.root]
-        while stack:
-            e = stack.pop()
-            if e.noise_unless_main:
-                around = e.article_inside and 2 * e.total > self.root.total or e.tag == "form" and e.total and 10 * e.total >= 9 * self.root.total
-                e.noise = not around
-            if e.noise:
-                continue
-            if e.tag in ("article", "main"):
-                above = e.parent
-                while above is not None and not above.holds_article:
-                    above.holds_article, above = True, above.parent
-            stack.extend(x for x in e.children if isinstance(x, Element))
+        for e in self.unsure:
+            around = e.article_inside and 2 * e.total > self.root.total or e.tag == "form" and e.total and 10 * e.total >= 9 * self.root.total
+            e.noise = not around
+        for e in self.articles:
+            path, above = [], e
+            while above.parent is not None and not (above.noise or above.in_noise or above.holds_article):
+                above = above.parent
+                path.append(above)
+            clean = not (above.noise or above.in_noise)
+            for x in path:
+                x.holds_article, x.in_noise = clean, not clean
 
     def handle_starttag(self, tag, attrs):
         if tag in CLOSES_P:
-            self._end_open({"p"}, {"button", "table", "td", "th", "article", "main"})
+            if self.depths["p"]:
+                self._end_open(("p",), ("button", "table", "td", "th", "article", "main"))
         elif tag in SIBLINGS:
             self._end_open(*SIBLINGS[tag])
-        given = dict(attrs)
         parent = self.open[-1]
-        told = {k: (given.get(k) or "").lower() for k in ("class", "id", "role")} if given else {}
-        element = Element(tag, " ".join(told.values()).strip(), "hidden" in given, parent)
-        element.noise = element.hidden or tag in NO_TEXT or tag == "header" and not element.in_article
-        if told and tag not in ("html", "body"):
-            if element.in_article or tag in TITLED:
-                del told["id"]
-            names = {name for value in told.values() for name in value.split()}
-            element.noise |= not COMMENT_NAMES.isdisjoint(names)
-            element.noise_unless_main = tag not in ("main", "article") and not NO_TEXT_NAMES.isdisjoint(names)
-        element.noise_unless_main = not element.noise and (element.noise_unless_main or tag == "form")
+        element = Element(tag, parent)
+        element.noise = tag in NO_TEXT or tag == "header" and not element.in_article
+        element.noise_unless_main = tag == "form"
+        if attrs:
+            self._read_names(element, dict(attrs))
+        if element.noise_unless_main and not element.noise:
+            self.unsure.append(element)
+        if tag in ARTICLES and not (element.noise or element.in_noise):
+            self.articles.append(element)
         parent.children.append(element)
         if tag not in VOID:
             self.depths[tag].append(len(self.open))
             self.open.append(element)
 
+    def _read_names(self, element: Element, given: dict[str, str | None]) -> None:
+        """Take note of what an element's class, id and role say about it."""
+        told = {k: (given.get(k) or "").lower() for k in ("class", "id", "role") if k in given}
+        element.noise |= "hidden" in given
+        if told:
+            element.parts.append(" ".join(told.values()))
+            if element.in_article or element.tag in TITLED:
+                told.pop("id", None)
+            if element.tag not in ("html", "body"):
+                names = " ".join(told.values()).split()
+                element.noise |= not COMMENT_NAMES.isdisjoint(names)
+                element.noise_unless_main |= element.tag not in ARTICLES and not NO_TEXT_NAMES.isdisjoint(names)
+
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         # Only drawings and formulas have elements that end themselves.
@@ -161,7 +182,8 @@ class PageTree(HTMLParser):
             self._end(len(self.open) - 1)
 
     def handle_endtag(self, tag):
-        self._end_open({tag}, ())
+        if depths := self.depths[tag]:
+            self._end(depths[-1])
 
     def handle_data(self, data):
         self.open[-1].children.append(data)
@@ -172,7 +194,7 @@ class PageTree(HTMLParser):
 
 
 def _can_be_template(e: Element) -> bool:
-    return e.tag in BOXES and not e.holds_article and not (e.in_item and e.one_block)
+    return e.tag in BOXES and not e.holds_article and not (e.in_item and e.blocks < 2)
 
 
 def _template_pages(roots: list[Element], pages_with: Callable[[Element], int]) -> float:
