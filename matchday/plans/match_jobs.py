@@ -27,7 +27,8 @@ from matchday.operators.events import match_events as flat_events
 from matchday.operators.timeline import match_team_rows, with_series_key
 from matchday.session import ensure_checkpoint_dir
 from matchday.sources.staging import new_run_folder
-from matchday.sources.tables import SIDES, SLOT_COLUMNS, load_tables
+from matchday.sources.tables import SIDES, SLOT_COLUMNS, load_tables, table_path
+from matchday.streaming.standings import follow_standings, match_stream, standings
 
 TIMELINE_COLUMNS = ("match_api_id", "is_home", "team", "season", "stage", "date",
                     "team_goal", "opponent_goal")
@@ -230,3 +231,10 @@ def match_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every goal, shot, foul, card, cross, corner and possession reading of all current matches."""
     out = new_run_folder(ensure_checkpoint_dir(spark), "match_events")
     return flat_events(load_tables(spark, tables_dir).matches, out).events
+
+
+def live_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table of every league and season, kept current over a stream of all match deliveries."""
+    table = new_run_folder(ensure_checkpoint_dir(spark), "standings")
+    follow_standings(match_stream(spark, table_path(tables_dir, "matches")), table)
+    return standings(spark, table)
