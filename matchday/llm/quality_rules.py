@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from matchday.llm.words import word_array
 
-#: Rows on which costs and selectivity are measured.
+#: Rows on which costs and selectivity are measured, about; they come from all over the table.
 SAMPLE_ROWS = 1000
+#: How often a rule looks at each of them, so that its own work outweighs that of starting a job.
+REPEATS = 20
 Measures = Mapping[str, Column]
 
 
@@ -91,18 +93,28 @@ def _with_words(documents: DataFrame, text: str) -> tuple[DataFrame, str]:
 
 
 def cascade_order(documents: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text", sample_rows: int = SAMPLE_ROWS) -> tuple[Rule, ...]:
-    """The rules by rejections per second on a sample, most first; rules that reject nothing there come last, cheapest first."""
-    sample, words = _with_words(documents.select(text).limit(sample_rows), text)
+    """The rules by rejections per second on a sample, most first; rules that reject nothing there come last, cheapest first.
+
+    What a job costs that only goes over the rows isn't a cost of the rules.
+    """
+    share = min(1.0, sample_rows / max(documents.count(), 1))
+    sample, words = _with_words(documents.select(text).sample(share, seed=1), text)
     sample = sample.persist()
+    repeated = sample.withColumn("__turn", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
+
+    def timed(rejects: Column) -> tuple[int, float]:
+        rejected = repeated.select(F.count_if(rejects).alias("n"))
+        rejected.first()  # compiles the code, which is no cost of the rule
+        began = time.perf_counter()
+        return rejected.first()["n"], time.perf_counter() - began
+
     try:
-        n, measures, found = sample.count(), text_measures(F.col(text), F.col(words)), []
+        measures, found = text_measures(F.col(text), F.col(words)), []
+        _, idle = timed(F.size(words) < F.col("__turn") - REPEATS)
         for rule in rules:
-            rejected = sample.select(F.count_if(rule.rejects(measures)).alias("n"))
-            rejected.first()  # compiles the code, which is no cost of the rule
-            began = time.perf_counter()
-            hits = rejected.first()["n"]
-            cost = time.perf_counter() - began
-            found.append((-hits / max(n, 1) / cost, cost, rule))
+            hits, seconds = timed(rule.rejects(measures))
+            cost = max(seconds - idle, 1e-4)
+            found.append((-hits / cost, cost, rule))
     finally:
         sample.unpersist()
     return tuple(rule for *_, rule in sorted(found, key=lambda x: x[:2]))

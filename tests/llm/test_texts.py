@@ -55,6 +55,16 @@ def test_rule_measures(documents, no_documents):
     assert quality_rules.keep_good(no_documents).count() == 0
 
 
+def test_rules_are_ordered_by_what_they_cost_and_reject(spark):
+    # Made-up texts: bad ones come last in the table, and a costly rule finds the same ones as a cheap one.
+    rows = [(i, base_text(400, i) if i < 2000 else "$ " * 400) for i in range(4000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    rules = (quality_rules.Rule("nothing", lambda m: m["n_words"] < 0),
+             quality_rules.Rule("costly", lambda m: (m["n_repeat_words"] > 300) & (m["n_symbols"] > 300)),
+             quality_rules.Rule("cheap", lambda m: m["n_symbols"] > 300))
+    assert [r.name for r in quality_rules.cascade_order(frame, rules)] == ["cheap", "costly", "nothing"]
+
+
 def test_mix_meets_its_targets(spark, no_documents):
     rows = [(i, base_text(5 + i % 11), "en", f"s{i % 4}" if i % 3 else None, "", 0) for i in range(600)]
     frame = spark.createDataFrame(rows, COLUMNS)
