@@ -19,12 +19,15 @@ from matchday.operators.drift import drift
 from matchday.operators.matches import latest_match_rows
 from matchday.functions.results import match_result
 from matchday.plans import training as TR
+from matchday.plans.benchmark import benchmark
 from matchday.plans.extract import split_keys
 from matchday.plans.feature_jobs import materialized_features
 from matchday.plans.forecast import forecast_season
+from matchday.plans.impact import player_impact as impacts
 from matchday.plans.monitoring import fill_results, prediction_report
 from matchday.operators.stationarity import adf_test
 from matchday.plans.features import CATEGORICAL, FEATURE_COLUMNS, PREDICTORS
+from matchday.plans.title_race import forecast_title_race
 from matchday.session import ensure_checkpoint_dir, materialize
 from matchday.sources.bundle import read_prediction_log
 from matchday.sources.staging import new_run_folder
@@ -239,6 +242,23 @@ def holdout_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast_season(load_tables(spark, tables_dir), _run_folder(spark, "forecast")).forecasts
 
 
+def model_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fold and league, the home-win model beside two trivial forecasts, with and without later ratings."""
+    return benchmark(load_tables(spark, tables_dir), _run_folder(spark, "benchmark"))
+
+
+def player_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Goals by which each player shifts a match, allowing for team-mates and opponents."""
+    tables = load_tables(spark, tables_dir)
+    return impacts(tables.matches, tables.players)
+
+
+def season_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each team's expected points and title chance in the newest season, from earlier seasons only."""
+    tables = load_tables(spark, tables_dir)
+    return forecast_title_race(tables.matches, tables.leagues, _run_folder(spark, "title_race")).table
+
+
 # Columns the stationarity test leaves out: keys, calendar and categorical columns.
 NOT_TESTED = ("match_api_id", "season", "stage", "date", "result_match", "seasonal_context", "day_of_week",
               "is_weekend")
