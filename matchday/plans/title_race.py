@@ -7,7 +7,7 @@ strengths gives the chances of each match. The season is then played many times
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +25,9 @@ from matchday.session import materialize
 FADE, PRIOR_MATCHES = 0.6, 10.0
 #: Times that a season is played. Chances are then within 0.004 of their true values two times out of three.
 RUNS = 20_000
+#: Runs whose points lie in one row.
+RUNS_TOGETHER = 1000
+_BEST = "league_id long, part int, top array<int>, teams array<int>"
 #: Outcomes in the order of the model's classes.
 HOME, DRAW, AWAY = 0, 1, 2
 
@@ -88,6 +91,25 @@ def played_points(match_ids: Iterable[int], at_home: Iterable[bool], p_home: Ite
     return points
 
 
+def _best(rows: pd.DataFrame) -> pd.DataFrame:
+    """The most points in each run of one league and part, and how many teams have them, from several such rows."""
+    points = np.stack(rows["top"])
+    top = points.max(axis=0)
+    teams = np.where(points == top, np.stack(rows["teams"]), 0).sum(axis=0)
+    return pd.DataFrame({"league_id": rows["league_id"].iloc[0], "part": rows["part"].iloc[0], "top": [top], "teams": [teams]})
+
+
+def _best_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for _, rows in batch.groupby(["league_id", "part"]):
+            yield _best(rows)
+
+
+def _titles(points: pd.Series, top: pd.Series, teams: pd.Series) -> pd.Series:
+    """A team's titles in some runs; of one that several teams share, it gets its part."""
+    return pd.Series([((own == most) / level).sum() for own, most, level in zip(points, top, teams)], dtype="float64")
+
+
 def final_tables(chances: DataFrame, seed: int = 42, runs: int = RUNS) -> DataFrame:
     """(league_id, team, matches, expected_points, title_chance) from the chances of a season's matches.
 
@@ -103,16 +125,19 @@ def final_tables(chances: DataFrame, seed: int = 42, runs: int = RUNS) -> DataFr
 
     def play(team: pd.DataFrame) -> pd.DataFrame:
         points = played_points(team.match_api_id, team.at_home, team.p_home, team.p_draw, seed, runs)
-        return pd.DataFrame({"league_id": team.league_id[:1], "team": team.team[:1], "points": [points]})
+        parts = [points[i : i + RUNS_TOGETHER] for i in range(0, runs, RUNS_TOGETHER)]
+        return pd.DataFrame({"league_id": team.league_id.iloc[0], "team": team.team.iloc[0], "part": range(len(parts)), "points": parts})
 
     # A group is one team's matches in one season.
-    played = materialize(sides.groupBy("league_id", "team").applyInPandas(play, "league_id long, team long, points array<int>"))
-    each = played.select("league_id", "team", F.posexplode("points").alias("run", "points"))
-    level = each.groupBy("league_id", "run", "points").agg(F.count("*").alias("teams"))
-    top = level.groupBy("league_id", "run").agg(F.max(F.struct("points", "teams")).alias("top")).select("league_id", "run", "top.*")
-    titles = each.join(top, ["league_id", "run", "points"]).groupBy("league_id", "team").agg((F.sum(1 / F.col("teams")) / runs).alias("title_chance"))
-    return totals.join(titles, ["league_id", "team"], "left").select(
-        "league_id", "team", "matches", "expected_points", F.coalesce("title_chance", F.lit(0.0)).alias("title_chance"))
+    played = materialize(sides.groupBy("league_id", "team").applyInPandas(play, "league_id long, team long, part int, points array<int>"))
+    best = played.select("league_id", "part", F.col("points").alias("top"), F.transform("points", lambda p: F.lit(1)).alias("teams"))
+    # Tasks compare their own teams first, so only one row per task, league and part is compared across tasks.
+    best = best.mapInPandas(_best_of_batches, _BEST).groupBy("league_id", "part").applyInPandas(_best, _BEST)
+    # Points of all runs are far larger than the planner can tell, so they are never to be broadcast.
+    titles = F.pandas_udf(_titles, "double")
+    shares = played.join(best.hint("merge"), ["league_id", "part"]).select("league_id", "team", titles("points", "top", "teams").alias("titles"))
+    titles = shares.groupBy("league_id", "team").agg((F.sum("titles") / runs).alias("title_chance"))
+    return totals.join(titles.hint("merge"), ["league_id", "team"]).select("league_id", "team", "matches", "expected_points", "title_chance")
 
 
 def forecast_title_race(matches: DataFrame, leagues: DataFrame, folder: str, season: str = DEFAULT_EXCLUDED_SEASON,

@@ -86,6 +86,8 @@ def test_title_chances_equal_those_of_all_outcomes(spark):
     assert {t: rows[1, t].expected_points for t in expected} == pytest.approx(expected)
     assert {t: rows[1, t].title_chance for t in titles} == pytest.approx(titles, abs=0.02)
     assert (rows[2, 7].title_chance, rows[2, 8].title_chance) == (1.0, 0.0)
+    # The points of all runs are too many to be sent to every task.
+    assert "Broadcast" not in final_tables(frame)._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("which", ["tables_dir", "odd_dir"])
