@@ -1,9 +1,9 @@
 """League tables that stay current while match rows are delivered, repeated and corrected.
 
-Of each match only the newest row counts. Its state, kept per match, is that row. When a newer one
-arrives, the stream sends on both: the old row to be taken back and the new one to be counted. So a
-batch costs as much as it changes, however many matches came before, and it doesn't matter in which
-order or grouping rows are delivered.
+Of each match only the newest row counts, and the stream keeps it as its state. When a newer one
+arrives, the stream sends on both: the old row to be taken back and the new one to be counted. So it
+doesn't matter in which order or grouping rows are delivered. Matches are dealt over a fixed number of
+groups and handled a group at a time, which takes far less time and memory than a state per match.
 
 Every batch adds its changes to the totals of the batch before and writes them as a new version of
 the table, named by the batch. A batch that is run again after a stop starts from the same totals.
@@ -14,7 +14,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -24,25 +26,41 @@ from matchday.operators.timeline import match_team_rows
 from matchday.sources.tables import MATCHES
 
 _COUNTED = ("id", "league_id", "season", "home_team_api_id", "away_team_api_id", "home_team_goal", "away_team_goal")
-_STATE = "id long, league_id long, season string, home_team_api_id long, away_team_api_id long, home_team_goal long, away_team_goal long"
+_CHANGES = "id long, league_id long, season string, home_team_api_id long, away_team_api_id long, home_team_goal long, away_team_goal long"
+_ROWS = pa.schema([("match_api_id", pa.int64()), *[(c, pa.string() if c == "season" else pa.int64()) for c in _COUNTED]])
+#: Groups that matches are dealt over. A stream that was started with another number can't be resumed.
+GROUPS = 1024
 _TEAM = ("league_id", "season", "team")
 _TOTALS = ("matches", "played", "won", "drawn", "lost", "goals_for", "goals_against", "points")
 _SCHEMA = "league_id long, season string, team long, " + ", ".join(f"{c} long" for c in _TOTALS)
 
 
+def _newest(rows: pa.Table) -> pa.Table:
+    """The row with the largest id of each match."""
+    order = np.lexsort((rows["id"], rows["match_api_id"]))
+    match = rows["match_api_id"].to_numpy()[order]
+    return rows.take(order[np.append(match[1:] != match[:-1], True)]) if len(order) else rows
+
+
+def _packed(rows: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as out:
+        out.write_table(rows)
+    return sink.getvalue().to_pybytes()
+
+
 def _replaced(key: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The newest row of a match with sign 1, after the one it replaces with sign -1; nothing for copies."""
-    before = state.get if state.exists else None
+    """The newest rows of a group's matches with sign 1, and those they replace with sign -1; nothing for copies."""
+    before = pa.ipc.open_stream(state.get[0]).read_all() if state.exists else _ROWS.empty_table()
     newest = before
     for rows in deliveries:
-        row = rows.loc[rows["id"].idxmax(), list(_COUNTED)]
-        row = tuple(None if pd.isna(v) else v if isinstance(v, str) else int(v) for v in row)
-        if newest is None or row[0] > newest[0]:
-            newest = row
-    if newest is not before:
-        state.update(newest)
-        signed = [(-1, *before)] if before else []
-        yield pd.DataFrame([*signed, (1, *newest)], columns=["sign", *_COUNTED]).astype({"home_team_goal": "Int64", "away_team_goal": "Int64"})
+        newest = _newest(pa.concat_tables([newest, pa.Table.from_pandas(rows[_ROWS.names], _ROWS, preserve_index=False)]))
+    known, ids = before["id"].to_numpy(), newest["id"].to_numpy()
+    came, gone = newest.filter(~np.isin(ids, known)), before.filter(~np.isin(known, ids))
+    if len(came):
+        state.update((_packed(newest),))
+        signed = [rows.append_column("sign", pa.array(np.full(len(rows), sign, dtype=np.int32))) for rows, sign in ((gone, -1), (came, 1))]
+        yield pa.concat_tables(signed).to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get)[["sign", *_COUNTED]]
 
 
 def _team_totals(changes: DataFrame) -> DataFrame:
@@ -72,8 +90,8 @@ def follow_standings(deliveries: DataFrame, table: str) -> None:
     The stream's progress lies in the same folder. A later call goes on where this one ended, also if
     it was stopped midway: no delivery is lost or counted twice.
     """
-    rows = deliveries.select("match_api_id", *_COUNTED).groupBy("match_api_id")
-    changes = rows.applyInPandasWithState(_replaced, f"sign int, {_STATE}", _STATE, "append", GroupStateTimeout.NoTimeout)
+    rows = deliveries.select("match_api_id", *_COUNTED, F.pmod(F.xxhash64("match_api_id"), F.lit(GROUPS)).alias("group")).groupBy("group")
+    changes = rows.applyInPandasWithState(_replaced, f"sign int, {_CHANGES}", "newest binary", "append", GroupStateTimeout.NoTimeout)
 
     def add(batch: DataFrame, number: int) -> None:
         totals = _totals(batch.sparkSession, table, number).unionByName(_team_totals(batch))

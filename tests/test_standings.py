@@ -11,7 +11,7 @@ import pytest
 
 from matchday.plans import match_jobs
 from matchday.sources.tables import MATCHES, table_path
-from matchday.streaming.standings import follow_standings, match_stream, standings
+from matchday.streaming.standings import _replaced, follow_standings, match_stream, standings
 
 COLUMNS = ["id", "match_api_id", "league_id", "season", "home_team_api_id", "away_team_api_id", "home_team_goal", "away_team_goal"]
 
@@ -65,3 +65,23 @@ def test_nothing_delivered(spark):
     inbox, table = tempfile.mkdtemp(prefix="inbox-"), tempfile.mkdtemp(prefix="standings-")
     follow_standings(match_stream(spark, inbox), table)
     assert standings(spark, table).count() == 0
+
+
+class HeldState:
+    """What a stream keeps for a group, held in memory."""
+
+    exists = False
+
+    def update(self, value: tuple) -> None:
+        self.exists, self.get = True, value
+
+
+def test_one_call_handles_many_matches():
+    # Made-up deliveries of 500 matches; the second one corrects every tenth and repeats the others.
+    first = pd.DataFrame({"id": range(500), "match_api_id": range(500), "league_id": 1, "season": "2012/2013", "home_team_api_id": 1, "away_team_api_id": 2, "home_team_goal": 1, "away_team_goal": None})
+    second = first.assign(id=[i + 1000 if i % 10 == 0 else i for i in range(500)])
+    state = HeldState()
+    assert pd.concat(_replaced((0,), iter([first]), state)).sign.tolist() == [1] * 500
+    changes = pd.concat(_replaced((0,), iter([second]), state))
+    assert sorted(zip(changes.sign, changes.id)) == [(-1, i) for i in range(0, 500, 10)] + [(1, i + 1000) for i in range(0, 500, 10)]
+    assert list(_replaced((0,), iter([first, second]), state)) == []
