@@ -28,5 +28,5 @@ def player_impact(matches: DataFrame, players: DataFrame, penalty: float = PENAL
     weight = F.when(F.col("side") == "home", 1.0).otherwise(-1.0)
     entries = materialize(lineup.groupBy(F.col("match_api_id").alias("row"), F.col("player_api_id").alias("item")).agg(F.sum(weight).alias("weight")))
     effects = additive_effects(entries, current.select(F.col("match_api_id").alias("row"), "target"), penalty)
-    return entries.groupBy("item").agg(F.count("*").alias("matches")).join(effects, "item").select(
+    return entries.groupBy("item").agg(F.count("*").alias("matches")).join(effects.hint("merge"), "item").select(
         F.col("item").alias("player_api_id"), "matches", F.col("effect").alias("impact"))

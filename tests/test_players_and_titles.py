@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from frames import assert_same_rows
 from matchday.operators.boosting import BoostSettings
+from matchday.operators import ridge
 from matchday.operators.ridge import additive_effects
 from matchday.plans.benchmark import benchmark
 from matchday.plans.impact import player_impact
 from matchday.plans.title_race import final_tables, forecast_title_race
+from matchday.session import materialize
 from matchday.sources.tables import SLOT_COLUMNS, Tables, table_path
 
 SEASON = "2015/2016"
@@ -137,3 +139,16 @@ def test_benchmark_scores_trivial_forecasts_and_both_models(spark, tables_dir):
         assert row.f1_always_home == pytest.approx(2 * test.sum() / (test.sum() + len(test)))
         assert row.log_loss_base_rate == pytest.approx(-np.log(np.where(test, share, 1 - share)).mean())
         assert 0 < row.log_loss_model < 5 and 0 < row.log_loss_model_asof < 5 and 0 <= row.f1_model <= 1
+
+
+def test_effects_are_never_broadcast(spark, monkeypatch):
+    entries = spark.createDataFrame([(1, 1, 1.0), (1, 2, -1.0), (2, 1, -1.0), (2, 3, 2.0)], "row long, item long, weight double")
+    plans = []
+
+    def noted(frame):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return materialize(frame)
+
+    monkeypatch.setattr(ridge, "materialize", noted)
+    additive_effects(entries, spark.createDataFrame([(1, 3.0), (2, -1.0)], "row long, target double"), 5.0)
+    assert len(plans) > 3 and not any("Broadcast" in p for p in plans)
