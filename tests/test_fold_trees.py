@@ -58,3 +58,13 @@ def test_jobs_do_not_grow_with_the_folds(spark, rows):
         jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{folds} folds")))
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert 0 < jobs[1] <= jobs[0] + 2
+
+
+def test_jobs_do_not_grow_with_the_rounds_of_small_folds(spark, rows):
+    jobs = []
+    for rounds in (1, 6):
+        spark.sparkContext.setJobGroup(f"{rounds} rounds", "")
+        B.backtest(spark, design(rows), [0, 1, 2], tempfile.mkdtemp(prefix="out-") + "/out", B.BoostSettings(max_rounds=rounds, depth=3))
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{rounds} rounds")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[0] == jobs[1]
