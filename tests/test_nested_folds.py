@@ -93,3 +93,21 @@ def test_drift_of_real_folds(spark, odd_dir):
     assert rows.distance.dropna().between(0, 1).all()
     features = materialize(feature_jobs.feature_table(spark, odd_dir))
     assert drift(features, spark.createDataFrame([], "split_id int, match_api_id long, role string"), PREDICTORS, CATEGORICAL).count() == 0
+
+
+@pytest.mark.parametrize("task_rows", [1 << 20, 100])
+def test_ranges_equal_fences_and_medians(spark, made_up, task_rows):
+    _, _, features, splits = made_up
+    long = P.numeric_long(features, NUMERIC)
+    spark.sparkContext.setJobGroup(f"ranges {task_rows}", "")
+    rows = N.fitted_ranges(long, splits, NUMERIC, NUMERIC[:4], task_rows=task_rows).collect()
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"ranges {task_rows}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    found = {(r.split_id, r.feature): (r.lower, r.upper, r.median) for r in rows if (r.lower, r.median) != (None, None)}
+    values = N.nested_values(long, splits, NUMERIC, buckets=3)
+    bounds = materialize(N.fences(values, NUMERIC[:4]))
+    fences = {(r.split_id, r.feature): (r.lower, r.upper) for r in bounds.collect()}
+    medians = {(r.split_id, r.feature): r.median for r in N.masked_medians(values, bounds).collect()}
+    assert found == {at: (*fences.get(at, (None, None)), median) for at, median in medians.items()}
+    # Few matches take few jobs: most of such a job's time is the cost of starting it.
+    assert task_rows == 100 or jobs <= 12
