@@ -12,11 +12,11 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from matchday.operators.fold_trees import Forest, load_forest, save_forest
 from matchday.operators.preprocess import Routes
 
 
@@ -27,7 +27,7 @@ _LABEL_SCHEMA = "uuid string, result_match string, labelled_at timestamp"
 
 @dataclass(frozen=True)
 class Bundle:
-    model: GBTClassificationModel
+    model: Forest
     parameters: DataFrame
     schema: T.StructType
     routes: Routes
@@ -35,11 +35,11 @@ class Bundle:
     names: tuple[str, ...]
 
 
-def save_bundle(path: str, model: GBTClassificationModel, parameters: DataFrame, schema: T.StructType,
+def save_bundle(path: str, model: Forest, parameters: DataFrame, schema: T.StructType,
                 routes: Routes, pairs, names) -> str:
     """Write a new bundle folder; an existing folder is never replaced."""
     spark = parameters.sparkSession
-    model.write().save(f"{path}/model")
+    save_forest(model, f"{path}/model", spark)
     parameters.write.mode("errorifexists").parquet(f"{path}/parameters")
     meta = {"schema": schema.json(), "masked": list(routes.masked), "passthrough": list(routes.passthrough),
             "categorical": list(routes.categorical), "pairs": [list(p) for p in pairs], "names": list(names)}
@@ -50,7 +50,7 @@ def save_bundle(path: str, model: GBTClassificationModel, parameters: DataFrame,
 def load_bundle(spark: SparkSession, path: str) -> Bundle:
     meta = json.loads(spark.read.text(f"{path}/meta").first()["value"])
     routes = Routes(tuple(meta["masked"]), tuple(meta["passthrough"]), tuple(meta["categorical"]))
-    return Bundle(GBTClassificationModel.load(f"{path}/model"), spark.read.parquet(f"{path}/parameters"),
+    return Bundle(load_forest(f"{path}/model", spark), spark.read.parquet(f"{path}/parameters"),
                   T.StructType.fromJson(json.loads(meta["schema"])), routes,
                   tuple(tuple(p) for p in meta["pairs"]), tuple(meta["names"]))
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from matchday.operators import boosting as B
 from matchday.operators import fold_trees as FT
+from matchday.plans import training as TR
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +70,21 @@ def test_jobs_do_not_grow_with_the_rounds_of_small_folds(spark, rows):
         jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{rounds} rounds")))
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert 0 < jobs[0] == jobs[1]
+
+
+def test_jobs_of_the_published_model_do_not_grow_with_its_rounds(spark, rows):
+    features = rows.where("split_id = 0").select("match_api_id", F.when(F.col("label") == 1, "H").otherwise("A").alias("result_match"),
+                                                 (F.col("match_api_id") % 11).cast("double").alias("a"), (F.col("match_api_id") * 13 % 17).cast("double").alias("b"), F.lit("x").alias("c"))
+    jobs = []
+    for rounds in (1, 6):
+        folder = tempfile.mkdtemp(prefix="final-")
+        spark.sparkContext.setJobGroup(f"final {rounds}", "")
+        model, kept, design, _, _ = TR.final_fit(features, folder, B.BoostSettings(max_rounds=rounds, depth=3), ("a", "b"), ("c",))
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"final {rounds}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[1] <= jobs[0] + 2
+    saved = FT.load_forest(f"{folder}/final_model", spark)
+    values = np.random.default_rng(1).uniform(-1, 18, (50, 3))
+    assert len(saved.trees) == kept and (FT.chances(saved, values) == FT.chances(model, values)).all()
+    splits = {r.feature: r.splits for r in B.split_counts(f"{folder}/final_model", spark, design.names).collect()}
+    assert set(splits) == {"a", "b"} and sum(splits.values()) == sum(int((t.bin < FT.FINE).sum()) for t in model.trees)
