@@ -21,7 +21,7 @@ from matchday.functions.xml import count_equal, element_texts, last_int
 from matchday.operators import matches as M
 from matchday.operators.asof import previous_match
 from matchday.operators.timeline import attach_sides, team_rows, with_series_key
-from matchday.session import ensure_checkpoint_dir
+from matchday.session import ensure_checkpoint_dir, materialize
 from matchday.sources.staging import (MATCH_DETAILS, new_run_folder, read_match_details, replace_table,
                                         write_match_details)
 from matchday.sources.tables import SIDES, SLOT_COLUMNS, SLOTS, Tables, load_tables
@@ -108,7 +108,8 @@ def match_details(tables: Tables, league_id: int | None = M.DEFAULT_LEAGUE_ID,
     ``None`` lifts a condition: all known leagues, no excluded season, matches with or without the payload.
     """
     columns = ["stage", "date", "home_team_api_id", "away_team_api_id", "home_team_goal", "away_team_goal", *SLOT_COLUMNS, "shoton", "possession"]
-    kept = kept_matches(tables, columns, league_id, excluded_season, payload, payload_numbers)
+    # The joins below read these rows several times, and reading payloads is the dearest step.
+    kept = materialize(kept_matches(tables, columns, league_id, excluded_season, payload, payload_numbers))
     kept = kept.withColumn("date", parse_timestamp("date"))
     kept = M.team_lookup(kept, tables.teams).drop("home_team_name", "away_team_name")
     kept = check_lineups(kept, tables.players)
