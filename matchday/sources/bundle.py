@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from matchday.operators.fold_trees import Forest, load_forest, save_forest
 from matchday.operators.preprocess import Routes
+from matchday.session import small_table
 
 
 # Results of logged predictions. Readers of the log's own files skip names that start like this.
@@ -43,7 +44,7 @@ def save_bundle(path: str, model: Forest, parameters: DataFrame, schema: T.Struc
     parameters.write.mode("errorifexists").parquet(f"{path}/parameters")
     meta = {"schema": schema.json(), "masked": list(routes.masked), "passthrough": list(routes.passthrough),
             "categorical": list(routes.categorical), "pairs": [list(p) for p in pairs], "names": list(names)}
-    spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("errorifexists").text(f"{path}/meta")
+    small_table(spark, [(json.dumps(meta),)], "meta string").write.mode("errorifexists").text(f"{path}/meta")
     return path
 
 

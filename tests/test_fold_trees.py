@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from matchday.operators import boosting as B
 from matchday.operators import fold_trees as FT
 from matchday.plans import training as TR
+from matchday.session import small_table
 
 
 @pytest.fixture(scope="module")
@@ -88,3 +89,23 @@ def test_jobs_of_the_published_model_do_not_grow_with_its_rounds(spark, rows):
     assert len(saved.trees) == kept and (FT.chances(saved, values) == FT.chances(model, values)).all()
     splits = {r.feature: r.splits for r in B.split_counts(f"{folder}/final_model", spark, design.names).collect()}
     assert set(splits) == {"a", "b"} and sum(splits.values()) == sum(int((t.bin < FT.FINE).sum()) for t in model.trees)
+
+
+def test_level_sums_do_not_depend_on_how_many_features_are_added_up_at_once(monkeypatch):
+    made = np.random.default_rng(3)
+    rows = FT.Rows(np.arange(500), made.choice([-1.0, 1.0], 500), made.choice([0.0, 1.0, 1.5], 500), made.integers(0, FT.BINS, (7, 500)).astype(np.uint8), np.zeros(500))
+    node = made.integers(0, 4, 500)
+    expected = np.zeros((2, 7, 4, FT.BINS))
+    for feature, line in enumerate(rows.bins):
+        np.add.at(expected[0, feature], (node, line), rows.weight / FT.UNIT)
+        np.add.at(expected[1, feature], (node, line), rows.weight * rows.sign / FT.UNIT)
+    for counted in (1, 1500, 1 << 15):
+        monkeypatch.setattr(FT, "COUNTED", counted)
+        assert (FT._level_sums(rows, rows.sign, rows.weight, node, 4) == expected).all()
+
+
+def test_small_tables_need_no_python_worker(spark):
+    made = small_table(spark, [(1, [1, 2], None), (2, [], "b")], "id int, parts array<int>, name string")
+    assert [tuple(r) for r in made.collect()] == [(1, [1, 2], None), (2, [], "b")]
+    assert "ExistingRDD" not in made._jdf.queryExecution().executedPlan().toString()
+    assert small_table(spark, [], "id int, name string").count() == 0
