@@ -1,9 +1,9 @@
 """Extraction: raw source tables to the match details table of one league.
 
-One plan: the league filter reaches the scan, payloads of the rows it leaves
+The league filter reaches the scan, payloads of the rows it leaves
 are read into four numbers before any exchange (so no XML text is shuffled),
-rows that a later row of their match replaces are dropped, team and player
-ids are checked against
+rows that a later row of their match replaces are dropped and the rest is
+stored once. Then team and player ids are checked against
 their tables, and each side takes the shots and possession of its team's
 previous kept match from a window over the team timeline.
 """
